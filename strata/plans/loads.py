@@ -182,8 +182,11 @@ def build_gold(wh: Warehouse, silver_tables: Mapping[str, DataFrame] | None = No
         s["crm_prd_info"], s["erp_px_cat_g1v2"])))
     results.append(store("fact_sales", gold.fact_sales(
         s["crm_sales_details"], stored("dim_products"), stored("dim_customers"))))
-    for rel in schemas.GOLD_RELATIONS:
-        spark.catalog.refreshTable(f"{_gold_data(wh)}.{rel}")
+    for r in results:
+        # A build becomes visible to the catalog only after its write committed.
+        spark.sql(f"ALTER TABLE {_gold_data(wh)}.{r.table} ADD IF NOT EXISTS PARTITION "
+                  f"({BUILD_COLUMN} = {sql_string(build_id)}) LOCATION {sql_string(r.location)}")
+        spark.catalog.refreshTable(f"{_gold_data(wh)}.{r.table}")
     return build_id, results
 
 
