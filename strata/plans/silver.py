@@ -33,7 +33,11 @@ def latest_customers(raw: DataFrame) -> DataFrame:
 
 def customers(raw: DataFrame) -> DataFrame:
     """CRM customers: newest record per id, names trimmed, codes decoded."""
-    df = latest_customers(raw)
+    return cleanse_customer_columns(latest_customers(raw))
+
+
+def cleanse_customer_columns(df: DataFrame) -> DataFrame:
+    """Trim names and decode codes of customer records (a projection, no shuffle)."""
     return df.select(
         "cst_id",
         "cst_key",
