@@ -117,12 +117,22 @@ def int_to_date(c: Column | str, strict: bool = False) -> Column:
     """yyyyMMdd integer to date.
 
     NULL for NULL, 0, a decimal text (sign included) of other than 8 characters,
-    or digits that name no calendar date.  With strict=True an impossible 8-digit
-    value raises instead of becoming NULL.
+    or digits that name no calendar date.  The date is assembled arithmetically
+    (year, month and day by integer division, checked against the month's last
+    day), which avoids formatting and parsing text for every row.  With
+    strict=True an impossible 8-digit value raises instead of becoming NULL.
     """
-    text = as_column(c).cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when((as_column(c) != 0) & (F.length(text) == 8), parsed)
+    v = as_column(c)
+    if strict:
+        text = v.cast("string")
+        return F.when((v != 0) & (F.length(text) == 8), F.to_date(text, "yyyyMMdd"))
+    year = int_div(v, F.lit(10000))
+    month = F.pmod(int_div(v, F.lit(100)), F.lit(100))
+    day = F.pmod(v, F.lit(100))
+    plausible = (v >= 10000101) & (v <= 99991231) & (month >= 1) & (month <= 12) & (day >= 1)
+    first = F.make_date(F.when(plausible, year), F.when(plausible, month), F.lit(1))
+    valid = plausible & (day <= F.dayofmonth(F.last_day(first)))
+    return F.when(valid, F.date_add(first, (day - 1).cast("int")))
 
 
 def null_if_future(c: Column | str, as_of=None) -> Column:
