@@ -106,3 +106,9 @@ def profile_hidden_chars(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     bronze = BronzeFiles(spark, folder).all()
     return quality.quality_report(bronze, build_star(bronze, as_of), as_of)
+
+
+def customer_country_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Location ids with more than one distinct standardized country."""
+    return quality.customer_country_conflicts(
+        silver.locations(BronzeFiles(spark, folder).table("erp_loc_a101")))

@@ -510,6 +510,38 @@ UNION ALL SELECT 'gold.fact_sales', 9, (SELECT count(*) FROM fact_sales)""")
 
 
 
+SHIP_LEAD_TIME_BY_CATEGORY_SQL = _with(STAR_CTES, """
+SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS month, p.category, count(*) AS lines,
+       round(avg(f.shipping_date - f.order_date), 4) AS avg_ship_days,
+       CAST(min(f.shipping_date - f.order_date) AS BIGINT) AS min_ship_days,
+       CAST(max(f.shipping_date - f.order_date) AS BIGINT) AS max_ship_days,
+       round(avg(f.due_date - f.order_date), 4) AS avg_due_days,
+       count(*) FILTER (WHERE f.shipping_date > f.due_date) AS late_lines
+FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+WHERE f.order_date IS NOT NULL AND f.shipping_date IS NOT NULL AND f.due_date IS NOT NULL
+GROUP BY 1, 2""")
+
+CUSTOMERS_BY_AGE_BAND_SQL = _with(STAR_CTES, """,
+aged AS (
+  SELECT gender, CASE WHEN birthday IS NULL THEN NULL
+                      ELSE year(current_date) - year(birthday)
+                           - CASE WHEN month(current_date) * 100 + day(current_date)
+                                       < month(birthday) * 100 + day(birthday)
+                                  THEN 1 ELSE 0 END END AS age
+  FROM dim_customers)
+SELECT CASE WHEN age BETWEEN 0 AND 24 THEN 'under 25' WHEN age BETWEEN 25 AND 34 THEN '25-34'
+            WHEN age BETWEEN 35 AND 44 THEN '35-44' WHEN age BETWEEN 45 AND 54 THEN '45-54'
+            WHEN age BETWEEN 55 AND 64 THEN '55-64' WHEN age >= 65 THEN '65 and over'
+            ELSE 'unknown' END AS age_band,
+       gender, count(*) AS customers
+FROM aged GROUP BY 1, 2""")
+
+CUSTOMER_COUNTRY_CONFLICTS_SQL = _with(SILVER_LOCATIONS_CTE, """
+SELECT cid, count(*) AS rows, array_to_string(list_sort(list(DISTINCT cntry)), '|') AS countries
+FROM silver_locations WHERE cid IS NOT NULL
+GROUP BY cid HAVING count(DISTINCT cntry) > 1""")
+
+
 def all_queries() -> dict[str, str]:
     """Job name -> reference SQL, for every job whose result SQL can state exactly."""
     out = {}
@@ -517,3 +549,4 @@ def all_queries() -> dict[str, str]:
         if name.endswith("_SQL") and isinstance(value, str):
             out[name[: -len("_SQL")].lower()] = value
     return out
+

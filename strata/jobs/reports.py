@@ -45,3 +45,13 @@ def approx_customers_by_country(spark: SparkSession, folder: str, as_of=None) ->
 def approx_line_amount_quantiles(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     s = _star(spark, folder, as_of)
     return reports.approx_line_amount_quantiles(s.fact_sales, s.dim_products)
+
+
+def ship_lead_time_by_category(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    s = _star(spark, folder, as_of)
+    return reports.ship_lead_time_by_category(s.fact_sales, s.dim_products)
+
+
+def customers_by_age_band(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    from strata.jobs.layers import dim_customers
+    return reports.customers_by_age_band(dim_customers(spark, folder, as_of), as_of)

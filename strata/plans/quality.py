@@ -196,3 +196,20 @@ def quality_report(bronze: dict[str, DataFrame], star: Star, as_of=None) -> Data
     return out.select("check_name", "table_name", "column_name", "severity",
                       F.col("violations").cast("bigint").alias("violations"),
                       (F.col("violations") == 0).alias("passed"))
+
+
+def customer_country_conflicts(locations: DataFrame) -> DataFrame:
+    """Silver location ids that carry more than one distinct country: cid, the
+    number of location rows, and the distinct countries sorted and joined by '|'.
+
+    The distinct countries per id are bounded by the country domain, so the
+    collected set stays small however many rows one id has.
+    """
+    per_id = (locations.where(F.col("cid").isNotNull())
+              .groupBy("cid")
+              .agg(F.count(F.lit(1)).alias("rows"),
+                   F.count_distinct("cntry").alias("countries_n"),
+                   F.array_sort(F.collect_set("cntry")).alias("countries")))
+    return (per_id.where(F.col("countries_n") > 1)
+            .select("cid", F.col("rows").cast("bigint").alias("rows"),
+                    F.array_join("countries", "|").alias("countries")))

@@ -132,3 +132,52 @@ def approx_line_amount_quantiles(fact: DataFrame, products: DataFrame,
             .agg(F.count(F.lit(1)).alias("lines"), q.alias("q"))
             .select("category", "lines", F.col("q")[0].cast("bigint").alias("p50"),
                     F.col("q")[1].cast("bigint").alias("p90")))
+
+
+def ship_lead_time_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Shipping performance per (order month, product category) over lines whose
+    order, ship and due dates are all known: lines, average / min / max days from
+    order to ship, average days from order to due date, and lines shipped after
+    their due date."""
+    dated = (fact.where(F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull()
+                        & F.col("due_date").isNotNull())
+             .select(F.trunc("order_date", "month").alias("month"), "product_key",
+                     F.datediff("shipping_date", "order_date").alias("ship_days"),
+                     F.datediff("due_date", "order_date").alias("due_days"),
+                     (F.col("shipping_date") > F.col("due_date")).alias("late")))
+    joined = dated.join(products.select("product_key", "category"), "product_key", "left")
+    return joined.groupBy("month", "category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.round(F.avg("ship_days"), 4).alias("avg_ship_days"),
+        F.min("ship_days").cast("bigint").alias("min_ship_days"),
+        F.max("ship_days").cast("bigint").alias("max_ship_days"),
+        F.round(F.avg("due_days"), 4).alias("avg_due_days"),
+        F.count_if("late").alias("late_lines"),
+    )
+
+
+def _month_day(d):
+    return F.month(d) * 100 + F.dayofmonth(d)
+
+
+# Age bands of the customer dimension: (label, lowest age, highest age) in whole years.
+AGE_BANDS: tuple[tuple[str, int, int | None], ...] = (
+    ("under 25", 0, 24), ("25-34", 25, 34), ("35-44", 35, 44), ("45-54", 45, 54),
+    ("55-64", 55, 64), ("65 and over", 65, None),
+)
+
+
+def customers_by_age_band(customers: DataFrame, as_of=None) -> DataFrame:
+    """Customer dimension rows per (age band on the as-of date, gender); rows
+    without a birth date fall in 'unknown'."""
+    today = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+    born = F.col("birthday")
+    age = (F.year(today) - F.year(born)
+           - F.when(_month_day(today) < _month_day(born), 1).otherwise(0))
+    band = None
+    for label, low, high in AGE_BANDS:
+        cond = age >= low if high is None else age.between(low, high)
+        band = F.when(cond, label) if band is None else band.when(cond, label)
+    band = band.otherwise("unknown")
+    return (customers.groupBy(band.alias("age_band"), "gender")
+            .agg(F.count(F.lit(1)).alias("customers")))
