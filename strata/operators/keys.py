@@ -54,13 +54,13 @@ def with_surrogate_key(df: DataFrame, order: Sequence[Column | str], name: str,
     input is partitioned.  Strings compare by code point.  Plain column names in
     `order` sort ascending with NULL first.
 
+    `partitions` fixes the number of range partitions; by default it is
+    `spark.sql.shuffle.partitions`, and adaptive execution may merge small ones.
     Runs two jobs when called (the write of the tagged rows and the per-partition
     counts); the returned DataFrame reads the written rows with no shuffle.
     """
     spark = df.sparkSession
     cols = df.columns
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _order_columns(order)
     named = {o for o in order if isinstance(o, str)}
     rest = [F.col(c).asc_nulls_first() for c in cols if c not in named]
@@ -73,8 +73,12 @@ def with_surrogate_key(df: DataFrame, order: Sequence[Column | str], name: str,
               .withColumn(_N, F.least(F.lit(chunk_rows).cast("bigint"), F.col(_M) - F.col(_C) * chunk_rows))
               .drop(_M))
     part = F.spark_partition_id().cast("bigint")
-    tagged = (chunks.repartitionByRange(partitions, *full_order)
-              .sortWithinPartitions(*full_order)
+    # Without an explicit count, adaptive execution may merge adjacent ranges;
+    # merged partitions are still contiguous ranges, and positions are taken after
+    # the merge, in the same stage that writes them.
+    ranged = (chunks.repartitionByRange(*full_order) if partitions is None
+              else chunks.repartitionByRange(partitions, *full_order))
+    tagged = (ranged.sortWithinPartitions(*full_order)
               .withColumn(_J, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(_N))))
               .withColumn(_P, part)
               .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(part, _POSITION_BITS))
