@@ -6,7 +6,7 @@ NULL condition never selects a branch (three-valued logic, as in SQL CASE).
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -188,7 +188,3 @@ def decode_strict(c: Column | str, mapping: Mapping[str, str] = STRICT_GENDER,
     """Scrub invisible characters, trim, upper-case and accept only whole mapped values."""
     key = F.upper(scrub(c, chars, trim="after"))
     return _mapping_chain(key, mapping, F.lit(default))
-
-
-def in_values(c: Column | str, values: Sequence) -> Column:
-    return as_column(c).isin(list(values))

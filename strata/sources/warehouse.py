@@ -74,13 +74,6 @@ class Warehouse:
         """Every row and column of a stored table or published view."""
         return self.spark.table(self.name(layer, table))
 
-    def location(self, layer: str, table: str) -> str | None:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()
-        for r in rows:
-            if r[0] == "Location":
-                return r[1]
-        return None
-
     # -- layout ------------------------------------------------------------
     def create_namespaces(self) -> None:
         for layer, ns in self.namespaces.items():

@@ -43,3 +43,12 @@ def test_malformed_line_fails(spark, scratch):
     path = write(scratch, "wide.csv", text)
     with pytest.raises(Exception):
         read_csv(spark, path, schemas.bronze_schema("erp_loc_a101")).collect()
+    text = "cid,bdate,gen\nCS1,2020-01-01\n"
+    path = write(scratch, "narrow.csv", text)
+    with pytest.raises(Exception):
+        read_csv(spark, path, schemas.bronze_schema("erp_cust_az12")).collect()
+    text = "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales," \
+           "sls_quantity,sls_price\nSO1,P1,1.5,20240101,20240102,20240103,10,1,10\n"
+    path = write(scratch, "decimal.csv", text)
+    with pytest.raises(Exception):
+        read_csv(spark, path, schemas.bronze_schema("crm_sales_details")).collect()
