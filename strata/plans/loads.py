@@ -18,13 +18,19 @@ from collections.abc import Callable, Mapping
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.operators.rows import with_load_time
 from strata.plans import gold, silver
 from strata.sources.csv import read_csv
-from strata.sources.warehouse import Warehouse, WriteResult, sql_string, new_version_id
+from strata.sources.warehouse import (
+    Warehouse,
+    WriteResult,
+    conform,
+    new_version_id,
+    sql_string,
+    write_counted,
+)
 
 POINTER_VIEW = "current_build"
 BUILD_COLUMN = "build_id"
@@ -164,13 +170,8 @@ def build_gold(wh: Warehouse, silver_tables: Mapping[str, DataFrame] | None = No
     def store(relation: str, df: DataFrame) -> WriteResult:
         started = time.monotonic()
         path = gold_build_path(wh, relation, build_id)
-        cols = schemas.names(schemas.GOLD_COLUMNS[relation])
-        from pyspark.sql import Observation
-        obs = Observation(f"rows_{relation}_{build_id.replace('-', '_')}")
-        (df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows"))
-         .write.mode("errorifexists").parquet(path))
-        return WriteResult("gold", relation, "ok", int(obs.get["rows"]),
-                           time.monotonic() - started, None, path)
+        rows = write_counted(conform(df, schemas.gold_schema(relation)), path)
+        return WriteResult("gold", relation, "ok", rows, time.monotonic() - started, None, path)
 
     def stored(relation: str) -> DataFrame:
         return spark.read.schema(schemas.gold_schema(relation)).parquet(

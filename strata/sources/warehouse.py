@@ -48,6 +48,17 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write df as parquet to a new folder and return the number of rows written.
+
+    The count is an observed metric of the write itself, so no second pass runs.
+    """
+    observation = Observation(f"rows_{uuid.uuid4().hex}")
+    (df.observe(observation, F.count(F.lit(1)).alias("rows"))
+     .write.mode("errorifexists").parquet(path))
+    return int(observation.get["rows"])
+
+
 class Warehouse:
     """The bronze, silver and gold namespaces of one warehouse root folder.
 
@@ -119,11 +130,7 @@ class Warehouse:
         else:
             target = schema if schema is not None else df.schema
         path = self.version_path(layer, table, new_version_id())
-        observation = Observation(f"rows_{uuid.uuid4().hex}")
-        (conform(df, target)
-         .observe(observation, F.count(F.lit(1)).alias("rows"))
-         .write.mode("errorifexists").parquet(path))
-        rows = int(observation.get["rows"])
+        rows = write_counted(conform(df, target), path)
         if exists:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(path)}")
             self.spark.catalog.refreshTable(name)
