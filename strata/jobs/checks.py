@@ -112,3 +112,8 @@ def customer_country_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Location ids with more than one distinct standardized country."""
     return quality.customer_country_conflicts(
         silver.locations(BronzeFiles(spark, folder).table("erp_loc_a101")))
+
+
+def late_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders dated more than 30 days before the median of the 5 orders on each side."""
+    return quality.late_orders(silver.sales(BronzeFiles(spark, folder).table("crm_sales_details")))

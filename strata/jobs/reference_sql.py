@@ -542,6 +542,22 @@ FROM silver_locations WHERE cid IS NOT NULL
 GROUP BY cid HAVING count(DISTINCT cntry) > 1""")
 
 
+
+LATE_ORDERS_SQL = _with(SILVER_SALES_CTE, """,
+orders AS (
+  SELECT sls_ord_num, min(sls_order_dt) AS order_date, count(*) AS lines,
+         CAST(sum(sls_sales) AS BIGINT) AS revenue
+  FROM silver_sales WHERE sls_ord_num IS NOT NULL
+  GROUP BY sls_ord_num HAVING min(sls_order_dt) IS NOT NULL),
+judged AS (
+  SELECT *, quantile_disc(order_date, 0.5) OVER (
+           ORDER BY sls_ord_num ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING EXCLUDE CURRENT ROW)
+           AS neighbour_median
+  FROM orders)
+SELECT sls_ord_num, order_date, neighbour_median,
+       CAST(neighbour_median - order_date AS BIGINT) AS days_early, lines, revenue
+FROM judged WHERE order_date + 30 < neighbour_median""")
+
 def all_queries() -> dict[str, str]:
     """Job name -> reference SQL, for every job whose result SQL can state exactly."""
     out = {}

@@ -213,3 +213,39 @@ def customer_country_conflicts(locations: DataFrame) -> DataFrame:
     return (per_id.where(F.col("countries_n") > 1)
             .select("cid", F.col("rows").cast("bigint").alias("rows"),
                     F.array_join("countries", "|").alias("countries")))
+
+
+def late_orders(sales: DataFrame, neighbours: int = 5, min_days: int = 30) -> DataFrame:
+    """Orders dated well before the orders around them in order-number order.
+
+    An order's date is the earliest valid order date of its lines; orders without
+    one are not placed.  Orders are numbered by order number (gapless positions
+    over range partitions), each order sends its date to the positions of its
+    `neighbours` predecessors and successors (a fan-out of 2 * neighbours rows, an
+    equi-join on position), and an order is late when its date plus `min_days`
+    is before the lower median of its neighbours' dates.  Output per late order:
+    sls_ord_num, order_date, neighbour_median, days_early, lines, revenue.
+    """
+    from strata.operators.keys import with_surrogate_key
+
+    orders = (sales.where(F.col("sls_ord_num").isNotNull())
+              .groupBy("sls_ord_num")
+              .agg(F.min("sls_order_dt").alias("order_date"),
+                   F.count(F.lit(1)).alias("lines"),
+                   F.sum("sls_sales").alias("revenue"))
+              .where(F.col("order_date").isNotNull()))
+    placed = with_surrogate_key(orders, ["sls_ord_num"], "position")
+    offsets = [j for j in range(-neighbours, neighbours + 1) if j != 0]
+    sent = (placed.select("position", F.col("order_date").alias("neighbour_date"),
+                          F.explode(F.array(*[F.lit(j) for j in offsets])).alias("offset"))
+            .select((F.col("position") + F.col("offset")).alias("position"), "neighbour_date"))
+    around = (sent.groupBy("position")
+              .agg(F.sort_array(F.collect_list("neighbour_date")).alias("dates"))
+              .select("position",
+                      F.element_at("dates", (F.floor((F.size("dates") - 1) / 2) + 1).cast("int"))
+                      .alias("neighbour_median")))
+    judged = placed.join(around, "position", "inner")
+    return (judged.where(F.date_add("order_date", min_days) < F.col("neighbour_median"))
+            .select("sls_ord_num", "order_date", "neighbour_median",
+                    F.datediff("neighbour_median", "order_date").cast("bigint").alias("days_early"),
+                    F.col("lines").cast("bigint").alias("lines"), "revenue"))
