@@ -39,9 +39,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Uses the SparkContext's checkpoint folder or `spark.checkpoint.dir`; only when
     neither is set does it fall back to a folder under the warehouse location, and
-    registers that with the SparkContext.
+    registers that with the SparkContext.  Sessions without a local SparkContext
+    read the setting from the session configuration.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        return (configured or f"{warehouse_dir(spark)}/_checkpoints").rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
