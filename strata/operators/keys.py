@@ -17,6 +17,9 @@ operator numbers rows with the work spread over range partitions instead:
 5. A row's key is its partition's offset plus its position.
 
 Only per-partition counts reach the driver; their number is the partition count.
+The numbering is deterministic under task retries: after step 1 the rows are
+distinct, so the sort order is total and a re-run task reproduces the same
+positions, and the write commits exactly one attempt per partition.
 """
 
 from __future__ import annotations

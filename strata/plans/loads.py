@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import time
 import traceback
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,19 +56,40 @@ def _attempt(layer: str, table: str, write: Callable[[], WriteResult]) -> WriteR
                            _error_text(exc))
 
 
+def _run_tables(layer: str, writes: Sequence[tuple[str, Callable[[], WriteResult]]],
+                parallelism: int = 1, stop_on_failure: bool = False) -> list[WriteResult]:
+    """Write tables one after another, or up to `parallelism` at a time.
+
+    Spark runs jobs submitted from several threads concurrently, so small tables
+    need not wait for the large one.  Sequentially, `stop_on_failure` ends the run
+    at the first failed table; in parallel, tables already started still finish.
+    """
+    if parallelism <= 1:
+        results = []
+        for table, write in writes:
+            results.append(_attempt(layer, table, write))
+            if stop_on_failure and results[-1].status == "failed":
+                break
+        return results
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = [pool.submit(_attempt, layer, table, write) for table, write in writes]
+        return [f.result() for f in futures]
+
+
 # -- bronze --------------------------------------------------------------------------
 
 def load_bronze(wh: Warehouse, source_dir: str,
                 manifest: Mapping[str, str] = schemas.SOURCE_FILES,
-                quoted: bool = True, multiline: bool = False) -> list[WriteResult]:
+                quoted: bool = True, multiline: bool = False,
+                parallelism: int = 1) -> list[WriteResult]:
     """Replace each bronze table from its CSV file named in `manifest`.
 
     Files are read with the table's fixed schema, header skipped, fields by
     position.  A file that does not parse fails only its own table, which keeps
-    its previous contents.
+    its previous contents.  Up to `parallelism` tables load at a time.
     """
     spark = wh.spark
-    results = []
+    writes = []
     for table, file_name in manifest.items():
         path = f"{source_dir.rstrip('/')}/{file_name}"
         schema = schemas.bronze_schema(table)
@@ -76,8 +98,8 @@ def load_bronze(wh: Warehouse, source_dir: str,
             df = read_csv(spark, path, schema, quoted=quoted, multiline=multiline)
             return wh.replace("bronze", table, df, schema)
 
-        results.append(_attempt("bronze", table, write))
-    return results
+        writes.append((table, write))
+    return _run_tables("bronze", writes, parallelism)
 
 
 def bronze_report(results: list[WriteResult], spark: SparkSession,
@@ -101,28 +123,31 @@ SILVER_TRANSFORMS: dict[str, Callable[..., DataFrame]] = {
 
 def load_silver(wh: Warehouse, bronze: Mapping[str, DataFrame] | None = None,
                 as_of: date | None = None, at: datetime | None = None,
-                on_error: str = "raise") -> list[WriteResult]:
+                on_error: str = "raise", parallelism: int = 1) -> list[WriteResult]:
     """Replace the six silver tables from bronze, stamping one load time `at`.
 
     `bronze` defaults to the warehouse's bronze tables.  With on_error='raise' the
-    first failure stops the load (after being recorded); with 'continue' the other
-    tables still load.  A failed table keeps its previous contents.
+    first failure stops the load (after being recorded) and raises; with
+    'continue' the other tables still load.  A failed table keeps its previous
+    contents.  Up to `parallelism` tables load at a time; in parallel, 'raise'
+    raises once the tables already started have finished.
     """
     if on_error not in ("raise", "continue"):
         raise ValueError(f"on_error must be 'raise' or 'continue', not {on_error!r}")
     at = at or run_time()
     as_of = as_of or date.today()
-    results = []
+    writes = []
     for table, transform in SILVER_TRANSFORMS.items():
         def write(table=table, transform=transform):
             raw = bronze[table] if bronze is not None else wh.table("bronze", table)
             df = with_load_time(transform(raw, as_of), at)
             return wh.replace("silver", table, df, schemas.silver_schema(table))
 
-        result = _attempt("silver", table, write)
-        results.append(result)
-        if result.status == "failed" and on_error == "raise":
-            raise RuntimeError(f"silver load of {table} failed: {result.error}")
+        writes.append((table, write))
+    results = _run_tables("silver", writes, parallelism, stop_on_failure=on_error == "raise")
+    failed = [r for r in results if r.status == "failed"]
+    if failed and on_error == "raise":
+        raise RuntimeError(f"silver load of {failed[0].table} failed: {failed[0].error}")
     return results
 
 
@@ -232,17 +257,19 @@ def gold_report(results: list[WriteResult], spark: SparkSession, namespace: str
 
 def refresh(wh: Warehouse, source_dir: str, as_of: date | None = None,
             at: datetime | None = None,
-            manifest: Mapping[str, str] = schemas.SOURCE_FILES) -> list[WriteResult]:
+            manifest: Mapping[str, str] = schemas.SOURCE_FILES,
+            parallelism: int = 1) -> list[WriteResult]:
     """Files -> bronze -> silver -> gold, each layer only after every table of the
     previous layer succeeded.  After a failure the later layers are reported
     'skipped' and keep their previous contents.  Every layer is rebuilt from the
     files, so a rerun after a stop or a success gives the same tables.
     """
     at = at or run_time()
-    results = load_bronze(wh, source_dir, manifest)
+    results = load_bronze(wh, source_dir, manifest, parallelism=parallelism)
     ok = all(r.status == "ok" for r in results)
     if ok:
-        silver_results = load_silver(wh, None, as_of, at, on_error="continue")
+        silver_results = load_silver(wh, None, as_of, at, on_error="continue",
+                                     parallelism=parallelism)
         results += silver_results
         ok = all(r.status == "ok" for r in silver_results)
     else:

@@ -85,3 +85,18 @@ def test_malformed_extract_keeps_previous_table(spark, wh, scratch, data_dir):
     assert {s for (layer, _), s in status.items() if layer != "bronze"} == {"skipped"}
     rows = loads.load_report(report, spark).collect()
     assert len(rows) == 6 and sum(r["status"] == "failed" for r in rows) == 1
+
+
+def test_parallel_refresh_matches_sequential(spark, scratch, data_dir):
+    source = f"{scratch}/extracts-{uuid.uuid4().hex[:8]}"
+    write_extracts(f"{data_dir}/sf0.001", source)
+    tables = {}
+    for parallelism in (1, 3):
+        suffix = uuid.uuid4().hex[:8]
+        wh = Warehouse(spark, f"{scratch}/par-{suffix}",
+                       {"bronze": f"pb_{suffix}", "silver": f"ps_{suffix}", "gold": f"pg_{suffix}"})
+        results = loads.refresh(wh, source, AS_OF, AT, parallelism=parallelism)
+        assert [r.status for r in results] == ["ok"] * 15
+        tables[parallelism] = {(layer, t): table_rows(wh, layer, t)
+                               for layer in ("bronze", "silver") for t in schemas.TABLES}
+    assert tables[1] == tables[3]
