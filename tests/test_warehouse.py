@@ -76,3 +76,20 @@ def test_fact_keys_refer_to_stored_dimensions(spark, wh, data_dir):
     assert linked.join(dim, "customer_key", "left_anti").count() == 0
     keys = [r[0] for r in dim.select("customer_key").orderBy("customer_key").collect()]
     assert keys == list(range(1, len(keys) + 1))
+
+
+def test_reports_over_published_views_match_in_memory_star(spark, wh, data_dir):
+    from collections import Counter
+
+    from strata.plans import reports
+    from strata.plans.star import build_star
+
+    bronze = BronzeFiles(spark, f"{data_dir}/odd").all()
+    loads.load_silver(wh, bronze, AS_OF, AT)
+    loads.load_gold(wh)
+    views = [wh.table("gold", rel) for rel in ("fact_sales", "dim_customers", "dim_products")]
+    stored = reports.revenue_by_country_category(*views)
+    star = build_star(bronze, AS_OF)
+    fresh = reports.revenue_by_country_category(star.fact_sales, star.dim_customers,
+                                                star.dim_products)
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, fresh.collect()))
