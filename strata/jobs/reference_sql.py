@@ -558,6 +558,19 @@ SELECT sls_ord_num, order_date, neighbour_median,
        CAST(neighbour_median - order_date AS BIGINT) AS days_early, lines, revenue
 FROM judged WHERE order_date + 30 < neighbour_median""")
 
+
+REPEAT_PURCHASE_RATE_SQL = _with(STAR_CTES, """,
+per_customer AS (
+  SELECT customer_key, year(min(order_date)) AS first_year,
+         count(DISTINCT date_trunc('month', order_date)) AS months
+  FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL
+  GROUP BY customer_key)
+SELECT c.country, CAST(p.first_year AS INTEGER) AS first_year, count(*) AS customers,
+       count(*) FILTER (WHERE p.months > 1) AS repeat_customers,
+       round(count(*) FILTER (WHERE p.months > 1) / count(*), 4) AS repeat_rate
+FROM per_customer p LEFT JOIN dim_customers c ON p.customer_key = c.customer_key
+GROUP BY 1, 2""")
+
 def all_queries() -> dict[str, str]:
     """Job name -> reference SQL, for every job whose result SQL can state exactly."""
     out = {}

@@ -55,3 +55,8 @@ def ship_lead_time_by_category(spark: SparkSession, folder: str, as_of=None) ->
 def customers_by_age_band(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     from strata.jobs.layers import dim_customers
     return reports.customers_by_age_band(dim_customers(spark, folder, as_of), as_of)
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    s = _star(spark, folder, as_of)
+    return reports.repeat_purchase_rate(s.fact_sales, s.dim_customers)

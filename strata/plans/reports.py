@@ -181,3 +181,23 @@ def customers_by_age_band(customers: DataFrame, as_of=None) -> DataFrame:
     band = band.otherwise("unknown")
     return (customers.groupBy(band.alias("age_band"), "gender")
             .agg(F.count(F.lit(1)).alias("customers")))
+
+
+def repeat_purchase_rate(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customer retention per (customer country, year of first order): customers
+    with a dated order, those who ordered in more than one calendar month, and
+    their share.
+
+    Months are counted per customer key before the dimension join, so a hot
+    customer is reduced to one row per month before any shuffle of the join.
+    """
+    per_customer = (fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+                    .groupBy("customer_key")
+                    .agg(F.year(F.min("order_date")).alias("first_year"),
+                         F.count_distinct(F.trunc("order_date", "month")).alias("months")))
+    joined = per_customer.join(customers.select("customer_key", "country"), "customer_key", "left")
+    return (joined.groupBy("country", "first_year")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_if(F.col("months") > 1).alias("repeat_customers"))
+            .withColumn("repeat_rate",
+                        F.round(F.col("repeat_customers") / F.col("customers"), 4)))
