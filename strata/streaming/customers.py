@@ -108,7 +108,12 @@ def start_customer_merge(spark: SparkSession, source_dir: str, table: CustomerMe
     table.create()
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
+        # The batch is read twice (touched buckets, then the merge); keep it for both.
+        batch.persist()
+        try:
+            table.merge(batch)
+        finally:
+            batch.unpersist()
 
     stream = customer_batches_stream(spark, source_dir, fmt, quoted, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(merge_batch)
