@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata import schemas
 from strata.operators.rows import with_load_time
 from strata.plans import gold, silver
+from strata.plans.star import build_dimensions
 from strata.sources.csv import read_csv
 from strata.sources.warehouse import (
     Warehouse,
@@ -202,10 +203,11 @@ def build_gold(wh: Warehouse, silver_tables: Mapping[str, DataFrame] | None = No
         return spark.read.schema(schemas.gold_schema(relation)).parquet(
             gold_build_path(wh, relation, build_id))
 
-    results.append(store("dim_customers", gold.dim_customers(
-        s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])))
-    results.append(store("dim_products", gold.dim_products(
-        s["crm_prd_info"], s["erp_px_cat_g1v2"])))
+    dim_customers, dim_products = build_dimensions(s)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        stored_dims = [pool.submit(store, "dim_customers", dim_customers),
+                       pool.submit(store, "dim_products", dim_products)]
+        results.extend(f.result() for f in stored_dims)
     results.append(store("fact_sales", gold.fact_sales(
         s["crm_sales_details"], stored("dim_products"), stored("dim_customers"))))
     for r in results:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,21 @@ class Star:
     fact_sales: DataFrame
 
 
+def build_dimensions(silver_tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Both numbered dimensions, built concurrently.
+
+    The two are independent, and numbering runs jobs when called, so they are
+    submitted from two threads: Spark schedules their jobs side by side instead
+    of leaving the cluster to the larger one alone.
+    """
+    s = silver_tables
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        customers = pool.submit(gold.dim_customers, s["crm_cust_info"], s["erp_cust_az12"],
+                                s["erp_loc_a101"])
+        products = pool.submit(gold.dim_products, s["crm_prd_info"], s["erp_px_cat_g1v2"])
+        return customers.result(), products.result()
+
+
 def build_star(bronze: dict[str, DataFrame], as_of=None) -> Star:
     """Cleanse bronze into silver and build the star from it.
 
@@ -26,7 +42,6 @@ def build_star(bronze: dict[str, DataFrame], as_of=None) -> Star:
     silver tables and the fact stay lazy.
     """
     s = silver.build(bronze, as_of)
-    dim_c = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    dim_p = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    dim_c, dim_p = build_dimensions(s)
     fact = gold.fact_sales(s["crm_sales_details"], dim_p, dim_c)
     return Star(s, dim_c, dim_p, fact)
