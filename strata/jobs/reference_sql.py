@@ -536,10 +536,12 @@ SELECT CASE WHEN age BETWEEN 0 AND 24 THEN 'under 25' WHEN age BETWEEN 25 AND 34
        gender, count(*) AS customers
 FROM aged GROUP BY 1, 2""")
 
-CUSTOMER_COUNTRY_CONFLICTS_SQL = _with(SILVER_LOCATIONS_CTE, """
-SELECT cid, count(*) AS rows, array_to_string(list_sort(list(DISTINCT cntry)), '|') AS countries
-FROM silver_locations WHERE cid IS NOT NULL
-GROUP BY cid HAVING count(DISTINCT cntry) > 1""")
+CUSTOMER_COUNTRY_CONFLICTS_SQL = _with(SILVER_LOCATIONS_CTE, """,
+pairs AS (
+  SELECT cid, cntry, count(*) AS rows FROM silver_locations WHERE cid IS NOT NULL
+  GROUP BY cid, cntry),
+per_id AS (SELECT cid, count(*) AS countries FROM pairs GROUP BY cid HAVING count(*) > 1)
+SELECT p.cid, p.cntry, p.rows, i.countries FROM pairs p JOIN per_id i ON p.cid = i.cid""")
 
 
 

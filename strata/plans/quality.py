@@ -199,20 +199,21 @@ def quality_report(bronze: dict[str, DataFrame], star: Star, as_of=None) -> Data
 
 
 def customer_country_conflicts(locations: DataFrame) -> DataFrame:
-    """Silver location ids that carry more than one distinct country: cid, the
-    number of location rows, and the distinct countries sorted and joined by '|'.
+    """Silver location ids that carry more than one distinct country: one row per
+    (cid, cntry) of such ids, with the rows of that pair and the id's number of
+    distinct countries.
 
-    The distinct countries per id are bounded by the country domain, so the
-    collected set stays small however many rows one id has.
+    Pairs are counted first (partial aggregation), so an id with very many rows
+    shrinks to one row per country before any shuffle, and nothing is collected
+    into a list.
     """
-    per_id = (locations.where(F.col("cid").isNotNull())
-              .groupBy("cid")
-              .agg(F.count(F.lit(1)).alias("rows"),
-                   F.count_distinct("cntry").alias("countries_n"),
-                   F.array_sort(F.collect_set("cntry")).alias("countries")))
-    return (per_id.where(F.col("countries_n") > 1)
-            .select("cid", F.col("rows").cast("bigint").alias("rows"),
-                    F.array_join("countries", "|").alias("countries")))
+    pairs = (locations.where(F.col("cid").isNotNull())
+             .groupBy("cid", "cntry").agg(F.count(F.lit(1)).alias("rows")))
+    per_id = (pairs.groupBy("cid").agg(F.count(F.lit(1)).alias("countries"))
+              .where(F.col("countries") > 1))
+    return (pairs.join(per_id, "cid", "inner")
+            .select("cid", "cntry", F.col("rows").cast("bigint").alias("rows"),
+                    F.col("countries").cast("bigint").alias("countries")))
 
 
 def late_orders(sales: DataFrame, neighbours: int = 5, min_days: int = 30) -> DataFrame:
@@ -244,8 +245,8 @@ def late_orders(sales: DataFrame, neighbours: int = 5, min_days: int = 30) -> Da
               .select("position",
                       F.element_at("dates", (F.floor((F.size("dates") - 1) / 2) + 1).cast("int"))
                       .alias("neighbour_median")))
-    judged = placed.join(around, "position", "inner")
-    return (judged.where(F.date_add("order_date", min_days) < F.col("neighbour_median"))
+    compared = placed.join(around, "position", "inner")
+    return (compared.where(F.date_add("order_date", min_days) < F.col("neighbour_median"))
             .select("sls_ord_num", "order_date", "neighbour_median",
                     F.datediff("neighbour_median", "order_date").cast("bigint").alias("days_early"),
                     F.col("lines").cast("bigint").alias("lines"), "revenue"))
