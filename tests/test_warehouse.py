@@ -93,3 +93,17 @@ def test_reports_over_published_views_match_in_memory_star(spark, wh, data_dir):
     fresh = reports.revenue_by_country_category(star.fact_sales, star.dim_customers,
                                                 star.dim_products)
     assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, fresh.collect()))
+
+
+def test_create_layers_makes_twelve_typed_empty_tables(spark, wh):
+    wh.create_layers()
+    for t in schemas.TABLES:
+        bronze = wh.table("bronze", t)
+        silver_table = wh.table("silver", t)
+        assert bronze.schema == schemas.bronze_schema(t)
+        assert silver_table.schema == schemas.silver_schema(t)
+        assert bronze.count() == 0 and silver_table.count() == 0
+    df = spark.createDataFrame([("CS1", "US")], "cid string, cntry string")
+    wh.replace("bronze", "erp_loc_a101", df)
+    wh.create_layers()
+    assert wh.table("bronze", "erp_loc_a101").count() == 0
