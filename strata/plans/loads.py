@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import threading
 import time
 import traceback
 from collections.abc import Callable, Mapping, Sequence
@@ -62,19 +63,27 @@ def _run_tables(layer: str, writes: Sequence[tuple[str, Callable[[], WriteResult
     """Write tables one after another, or up to `parallelism` at a time.
 
     Spark runs jobs submitted from several threads concurrently, so small tables
-    need not wait for the large one.  Sequentially, `stop_on_failure` ends the run
-    at the first failed table; in parallel, tables already started still finish.
+    need not wait for the large one.  With `stop_on_failure`, no table starts after
+    one has failed (in parallel, tables already started still finish); tables not
+    started are left out of the results.
     """
+    failed = threading.Event()
+
+    def run(table: str, write: Callable[[], WriteResult]) -> WriteResult | None:
+        if stop_on_failure and failed.is_set():
+            return None
+        result = _attempt(layer, table, write)
+        if result.status == "failed":
+            failed.set()
+        return result
+
     if parallelism <= 1:
-        results = []
-        for table, write in writes:
-            results.append(_attempt(layer, table, write))
-            if stop_on_failure and results[-1].status == "failed":
-                break
-        return results
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        futures = [pool.submit(_attempt, layer, table, write) for table, write in writes]
-        return [f.result() for f in futures]
+        results = [run(table, write) for table, write in writes]
+    else:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            futures = [pool.submit(run, table, write) for table, write in writes]
+            results = [f.result() for f in futures]
+    return [r for r in results if r is not None]
 
 
 # -- bronze --------------------------------------------------------------------------

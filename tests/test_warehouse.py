@@ -107,3 +107,15 @@ def test_create_layers_makes_twelve_typed_empty_tables(spark, wh):
     wh.replace("bronze", "erp_loc_a101", df)
     wh.create_layers()
     assert wh.table("bronze", "erp_loc_a101").count() == 0
+
+
+def test_parallel_silver_load_raises_and_keeps_failed_table(spark, wh, data_dir):
+    bronze = BronzeFiles(spark, f"{data_dir}/sf0.001").all()
+    loads.load_silver(wh, bronze, AS_OF, AT, parallelism=3)
+    before = wh.table("silver", "erp_px_cat_g1v2").count()
+    broken = dict(bronze)
+    broken["erp_px_cat_g1v2"] = bronze["erp_px_cat_g1v2"].select(
+        "id", "cat", "subcat", F.raise_error(F.lit("bad extract")).cast("string").alias("maintenance"))
+    with pytest.raises(RuntimeError):
+        loads.load_silver(wh, broken, AS_OF, AT, parallelism=3)
+    assert wh.table("silver", "erp_px_cat_g1v2").count() == before
