@@ -59,8 +59,9 @@ def with_surrogate_key(df: DataFrame, order: Sequence[Column | str], name: str,
 
     `partitions` fixes the number of range partitions; by default it is
     `spark.sql.shuffle.partitions`, and adaptive execution may merge small ones.
-    Runs two jobs when called (the write of the tagged rows and the per-partition
-    counts); the returned DataFrame reads the written rows with no shuffle.
+    Runs its jobs when called (sampling the range boundaries, writing the tagged
+    rows, counting rows per partition); the returned DataFrame reads the written
+    rows with no shuffle.
     """
     spark = df.sparkSession
     cols = df.columns
