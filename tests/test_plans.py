@@ -54,3 +54,16 @@ def test_filters_and_pruning_reach_the_scan(spark, data_dir):
     text = plan_text(q)
     assert "PushedFilters: [IsNotNull(sls_cust_id), EqualTo(sls_cust_id,1)]" in text
     assert "ReadSchema: struct<sls_ord_num:string,sls_cust_id:bigint>" in text
+
+
+def test_report_aggregates_fact_before_dimension_joins(bronze):
+    from strata.plans import reports
+
+    star = build_star(bronze)
+    df = reports.revenue_by_country_category(star.fact_sales, star.dim_customers,
+                                             star.dim_products)
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    pre = optimized.find("Aggregate [customer_key")
+    assert pre != -1
+    # The join that brings in the country sits above the per-key aggregate.
+    assert optimized.rfind("Join LeftOuter", 0, pre) != -1
