@@ -3,6 +3,9 @@
     refresh --source DIR [--warehouse DIR] [--as-of YYYY-MM-DD] [--parallelism N]
         Load the CSV extracts in DIR through bronze and silver to the published gold
         views, and print the per-table run report.
+    quality [--warehouse DIR] [--as-of YYYY-MM-DD]
+        Run every data-quality check against the stored bronze, silver and gold
+        layers and print one row per check.
     run JOB --bronze DIR [--output DIR] [--show N]
         Run one job over a folder of bronze parquet tables; write the result as
         parquet to --output, or print its first N rows.
@@ -35,6 +38,9 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     refresh.add_argument("--warehouse")
     refresh.add_argument("--as-of", type=dt.date.fromisoformat)
     refresh.add_argument("--parallelism", type=int, default=loads.LOAD_PARALLELISM)
+    quality = sub.add_parser("quality", help="check the stored layers")
+    quality.add_argument("--warehouse")
+    quality.add_argument("--as-of", type=dt.date.fromisoformat)
     run = sub.add_parser("run", help="run one job over a bronze folder")
     run.add_argument("job")
     run.add_argument("--bronze", required=True)
@@ -54,6 +60,15 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         results = load_plans.refresh(wh, args.source, args.as_of, parallelism=args.parallelism)
         load_plans.load_report(results, spark).show(truncate=False)
         return 0 if all(r.status == "ok" for r in results) else 1
+    if args.command == "quality":
+        from strata import schemas
+        from strata.plans.quality import quality_report
+        from strata.plans.star import stored_star
+        wh = loads.warehouse(spark, args.warehouse)
+        bronze = {t: wh.table("bronze", t) for t in schemas.TABLES}
+        report = quality_report(bronze, stored_star(wh), args.as_of)
+        report.show(50, truncate=False)
+        return 0
     df = find_job(args.job)(spark, args.bronze)
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)

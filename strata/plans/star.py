@@ -45,3 +45,13 @@ def build_star(bronze: dict[str, DataFrame], as_of=None) -> Star:
     dim_c, dim_p = build_dimensions(s)
     fact = gold.fact_sales(s["crm_sales_details"], dim_p, dim_c)
     return Star(s, dim_c, dim_p, fact)
+
+
+def stored_star(wh) -> Star:
+    """The star as stored in a warehouse: its silver tables and the published gold
+    views, so checks and reports read the loaded layers without rebuilding them."""
+    from strata import schemas
+
+    silver_tables = {t: wh.table("silver", t) for t in schemas.TABLES}
+    return Star(silver_tables, wh.table("gold", "dim_customers"), wh.table("gold", "dim_products"),
+                wh.table("gold", "fact_sales"))

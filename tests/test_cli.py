@@ -33,3 +33,4 @@ def test_refresh_from_extracts(spark, scratch, data_dir):
                 spark=spark) == 0
     assert spark.table("gold.fact_sales").count() >= \
         spark.read.parquet(f"{data_dir}/sf0.001/crm_sales_details.parquet").count()
+    assert main(["quality", "--warehouse", root, "--as-of", "2025-01-01"], spark=spark) == 0

@@ -100,3 +100,18 @@ def test_parallel_refresh_matches_sequential(spark, scratch, data_dir):
         tables[parallelism] = {(layer, t): table_rows(wh, layer, t)
                                for layer in ("bronze", "silver") for t in schemas.TABLES}
     assert tables[1] == tables[3]
+
+
+def test_quality_over_stored_layers_matches_rebuild(spark, wh, scratch, data_dir):
+    from strata.plans.quality import quality_report
+    from strata.plans.star import build_star, stored_star
+    from strata.sources.tables import BronzeFiles
+
+    source = f"{scratch}/extracts-{uuid.uuid4().hex[:8]}"
+    write_extracts(f"{data_dir}/odd", source)
+    assert all(r.status == "ok" for r in loads.refresh(wh, source, AS_OF, AT))
+    stored_bronze = {t: wh.table("bronze", t) for t in schemas.TABLES}
+    stored = quality_report(stored_bronze, stored_star(wh), AS_OF)
+    bronze = BronzeFiles(spark, f"{data_dir}/odd").all()
+    rebuilt = quality_report(bronze, build_star(bronze, AS_OF), AS_OF)
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, rebuilt.collect()))
