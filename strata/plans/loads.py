@@ -180,7 +180,7 @@ def _ensure_gold_tables(wh: Warehouse) -> None:
     spark = wh.spark
     data_ns = _gold_data(wh)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {data_ns} "
-              f"LOCATION {sql_string(wh.root + '/gold')}")
+              f"LOCATION {sql_string(wh.root + '/' + data_ns + '.db')}")
     wh.create_namespaces()
     for rel, cols in schemas.GOLD_COLUMNS.items():
         name = f"{data_ns}.{rel}"

@@ -78,6 +78,21 @@ class Warehouse:
     def version_path(self, layer: str, table: str, version: str) -> str:
         return f"{self.root}/{layer}/{table}/v={version}"
 
+    def _refuse_managed(self, layer: str, table: str) -> None:
+        name = self.name(layer, table)
+        if (self.spark.catalog.tableExists(name)
+                and self.spark.catalog.getTable(name).tableType == "MANAGED"):
+            raise ValueError(f"{name} is a managed table; refusing to replace it")
+
+    def _drop_entry(self, layer: str, table: str) -> None:
+        """Remove a table's catalog entry, never its data.
+
+        Warehouse tables are external, so dropping one leaves its files.  A managed
+        table of the same name would lose its files, so it is refused instead.
+        """
+        self._refuse_managed(layer, table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
+
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(layer, table))
 
@@ -87,15 +102,18 @@ class Warehouse:
 
     # -- layout ------------------------------------------------------------
     def create_namespaces(self) -> None:
+        # Namespaces get their own folders, apart from the version folders of the
+        # tables, so a managed table created by anyone else never overlaps them.
         for layer, ns in self.namespaces.items():
-            loc = sql_string(f"{self.root}/{layer}")
+            loc = sql_string(f"{self.root}/{layer}.db")
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION {loc}")
 
     def create_table(self, layer: str, table: str, schema: StructType) -> None:
         """Drop and recreate one empty typed table in a fresh version folder."""
+        self._refuse_managed(layer, table)
         path = self.version_path(layer, table, new_version_id())
         self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
+        self._drop_entry(layer, table)
         self._register(layer, table, schema, path)
 
     def create_layers(self) -> None:
@@ -124,6 +142,7 @@ class Warehouse:
         """
         started = time.monotonic()
         name = self.name(layer, table)
+        self._refuse_managed(layer, table)
         exists = self.spark.catalog.tableExists(name)
         if exists:
             target = self.spark.table(name).schema
@@ -142,7 +161,7 @@ class Warehouse:
     def attach(self, layer: str, table: str, path: str) -> None:
         """Register existing parquet data at `path` as a table of `layer`, without copying."""
         self.create_namespaces()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
+        self._drop_entry(layer, table)
         self.spark.sql(f"CREATE TABLE {self.name(layer, table)} USING parquet "
                        f"LOCATION {sql_string(path)}")
 

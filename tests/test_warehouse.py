@@ -119,3 +119,14 @@ def test_parallel_silver_load_raises_and_keeps_failed_table(spark, wh, data_dir)
     with pytest.raises(RuntimeError):
         loads.load_silver(wh, broken, AS_OF, AT, parallelism=3)
     assert wh.table("silver", "erp_px_cat_g1v2").count() == before
+
+
+def test_managed_tables_are_never_dropped(spark, wh):
+    wh.create_namespaces()
+    name = wh.name("bronze", "erp_loc_a101")
+    spark.createDataFrame([("CS1", "US")], "cid string, cntry string").write.saveAsTable(name)
+    with pytest.raises(ValueError):
+        wh.create_layers()
+    with pytest.raises(ValueError):
+        wh.replace("bronze", "erp_loc_a101", spark.table(name))
+    assert spark.table(name).count() == 1
