@@ -130,3 +130,18 @@ def test_managed_tables_are_never_dropped(spark, wh):
     with pytest.raises(ValueError):
         wh.replace("bronze", "erp_loc_a101", spark.table(name))
     assert spark.table(name).count() == 1
+
+
+def test_unpublished_build_stays_invisible_until_switch(spark, wh, data_dir):
+    small = BronzeFiles(spark, f"{data_dir}/sf0.001").all()
+    loads.load_silver(wh, small, AS_OF, AT)
+    first, _ = loads.load_gold(wh)
+    before = {rel: wh.table("gold", rel).count() for rel in schemas.GOLD_RELATIONS}
+    larger = BronzeFiles(spark, f"{data_dir}/odd").all()
+    loads.load_silver(wh, larger, AS_OF, AT)
+    second, results = loads.build_gold(wh)
+    assert loads.published_build(wh) == first
+    assert {rel: wh.table("gold", rel).count() for rel in schemas.GOLD_RELATIONS} == before
+    loads.publish_gold(wh, second)
+    after = {rel: wh.table("gold", rel).count() for rel in schemas.GOLD_RELATIONS}
+    assert after == {r.table: r.rows for r in results}
