@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.decontamination import benchmark_overlaps
 from strata.llm.line_dedup import dedup_lines
+from strata.llm.near_dedup import near_duplicates
 from strata.llm.personal_data import BASE_KINDS, find_personal_data, span_list
 
 
@@ -29,3 +31,13 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every document that an earlier document holds, dropped."""
     out = dedup_lines(_table(spark, folder, "documents").select("doc_id", "text"))
     return out.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the items."""
+    return benchmark_overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates(_table(spark, folder, "documents"))
