@@ -40,23 +40,36 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        size = self._tokenizer.get_vocab_size()
+        # A byte-level token has one character for each of its bytes.
+        self._token_bytes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(size)])
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if "  " in text or text.endswith(" ") or any(s in text for s in ("\n ", "\t ", "\r ", "\xa0 ")):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        words = [first, *[" " + w for w in rest]]
+    def _learn(self, words: list[str]) -> None:
+        """Encode words that start with a space as one text, and cut its ids at the words' ends."""
+        for first in range(0, len(words), 20_000):
+            part = words[first:first + 20_000]
+            ids = self._encode(["".join(part)])[0]
+            ends = np.cumsum(self._token_bytes[np.frombuffer(ids, dtype="<u4")])
+            cuts = np.searchsorted(ends, np.cumsum([len(w.encode()) for w in part])) + 1
+            cuts = [0, *(4 * cuts).tolist()]
+            self._known.update(zip(part, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
-        new = list({w for w in words if w not in self._known})
-        self._known.update(zip(new, self._encode(new)))
-        return b"".join(map(self._known.__getitem__, words))
+        plain = [not ("  " in t or t.endswith(" ")) for t in texts]
+        words = [t.replace(" ", "\0 ").split("\0") if ok and "\0" not in t else None for t, ok in zip(texts, plain)]
+        rest = {w for row in words if row for w in row[1:]}
+        self._learn(list(rest.difference(self._known)))
+        known = self._known
+        whole = iter(self._encode([row[0] if row else t for row, t in zip(words, texts)]))
+        return [next(whole) + b"".join(map(known.__getitem__, row[1:])) if row else next(whole) for row in words]
 
 
 _encoders: dict[str, WordEncoder] = {}  # one for each Python worker, kept between its tasks
@@ -74,7 +87,7 @@ def _encode_shard(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                ids = [encode(text or "") + end for text in part.column("text").to_pylist()]
+                ids = [x + end for x in encode([t or "" for t in part.column("text").to_pylist()])]
                 n = np.array([len(x) // 4 for x in ids], dtype=np.int64)
                 ends = np.concatenate([[0], np.cumsum(n)])
                 lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
