@@ -12,10 +12,12 @@ from strata.llm.line_dedup import dedup_lines
 from strata.llm.main_text import extract_main_text
 from strata.llm.near_dedup import near_duplicates
 from strata.llm.personal_data import BASE_KINDS, find_personal_data, span_list
+from strata.llm.repeated_text import remove_repeats
 from strata.llm.segmentation import segment
 from strata.llm.stored import new_folder
 from strata.llm.token_files import token_index, write_token_files
 from strata.llm.toxicity import score_toxicity, train_from_tables
+from strata.llm.vector_search import top_k, whole_vectors
 
 HELD_OUT_FOLDS = 5
 
@@ -84,3 +86,16 @@ def segmentation(spark: SparkSession, folder: str) -> DataFrame:
     """Best and second-best segmentation of every document, with the round trip."""
     out = segment(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return out.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "scores", "crc32s", "restored")
+
+
+def vector_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors, by inner product, of every hundredth vector."""
+    vectors = whole_vectors(_table(spark, folder, "embeddings"))
+    return top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without long byte strings that occur more than once in the corpus."""
+    out = remove_repeats(_table(spark, folder, "documents"))
+    return out.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
+                      "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
