@@ -23,7 +23,7 @@ from strata.llm.hashing import _LOWER, SubstringHashes, mix, pieces, split_words
 SLOTS = 1 << 18
 STRETCH = 256  # tokens; longer lines are tagged in stretches of this length
 BEGINNINGS = (4, 5, 6, 8)
-TRAINING_DOCUMENTS = 2000  # of each label, at most
+TRAINING_DOCUMENTS = 1000  # of each label, at most
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
