@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import zlib
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 BEST = 2
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 Path = tuple[float, tuple[int, ...]]
+_total = itemgetter(0)
 
 
 class Pieces:
@@ -48,7 +50,7 @@ class Pieces:
         self._known: dict[str, list[Path]] = {}
 
     def n_best(self, word: str, n: int) -> list[Path]:
-        """Up to n segmentations of a word as (score, ids), best first; ties by larger last ids."""
+        """Up to n segmentations of a word as (score, ids), best first."""
         size = len(word)
         score, longest, lookup = [0.0] * (size + 1), self.longest, self.scores
         arcs: list[list[tuple[int, float, tuple[int, ...]]]] = [[]]
@@ -63,12 +65,12 @@ class Pieces:
                 here.append((end - 1, self.byte_score * len(raw), tuple(self.bytes[b] for b in raw)))
             arcs.append(here)
             score[end] = max(score[start] + s for start, s, _ in here)
-        # Entries: minus the score of the best path through this suffix, its start, score and ids.
-        queue: list[tuple[float, int, int, float, tuple | None]] = [(-score[size], 0, size, 0.0, None)]
+        # Entries: best total through this suffix, its start, score and ids, best first.  They stand
+        # for different paths, so no more are kept than paths are still wanted.
+        queue: list[tuple[float, int, float, tuple | None]] = [(score[size], size, 0.0, None)]
         found: list[Path] = []
-        made = 0
         while queue and len(found) < n:
-            _, _, at, behind, ids = heapq.heappop(queue)
+            _, at, behind, ids = queue.pop(0)
             if not at:
                 path: list[int] = []
                 while ids:
@@ -76,9 +78,13 @@ class Pieces:
                     ids = ids[1]
                 found.append((behind, tuple(path)))
                 continue
+            wanted = n - len(found)
             for start, s, piece in arcs[at]:
-                made -= 1
-                heapq.heappush(queue, (-(score[start] + s + behind), made, start, s + behind, (piece, ids)))
+                total = score[start] + s + behind
+                if len(queue) < wanted or total > queue[-1][0]:
+                    queue.append((total, start, s + behind, (piece, ids)))
+                    queue.sort(key=_total, reverse=True)
+                    del queue[wanted:]
         return found
 
     def encode(self, text: str, n: int = BEST) -> list[Path]:
