@@ -50,8 +50,9 @@ def _running_sums(values: Column) -> Column:
     blocks = F.transform(F.sequence(F.lit(0), last),
                          lambda b: sums(F.slice(values, b * _BLOCK + 1, _BLOCK)))
     bases = sums(F.transform(blocks, lambda s: F.element_at(s, -1)))
-    return F.flatten(F.transform(blocks, lambda s, i: F.transform(
-        F.slice(s, 1, F.size(s) - 1), lambda x: x + F.get(bases, i))))
+    bases = F.slice(bases, 1, F.size(bases) - 1)
+    return F.flatten(F.zip_with(blocks, bases, lambda s, base: F.transform(
+        F.slice(s, 1, F.size(s) - 1), lambda x: x + base)))
 
 
 def _digits(match: Column) -> Column:
@@ -105,8 +106,9 @@ def spans_of_kind(text: Column, kind: str) -> Column:
     pattern = PATTERNS[kind]
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    steps = F.transform(found, lambda m, i: (F.length(m) + F.length(F.get(between, i))).cast("long"))
-    items = F.arrays_zip(found.alias("match"), between.alias("before"), _running_sums(steps).alias("at"))
+    before = F.slice(between, 1, F.size(between) - 1)
+    steps = F.zip_with(found, before, lambda m, b: (F.length(m) + F.length(b)).cast("long"))
+    items = F.arrays_zip(found.alias("match"), before.alias("before"), _running_sums(steps).alias("at"))
     rank = list(PATTERNS).index(kind)
 
     def span(x: Column) -> Column:
