@@ -23,46 +23,28 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def close_intervals(df: DataFrame, keys: Sequence[str], start: str,
-                    tiebreak: Sequence[Column] = (), end: str = "end_date",
-                    max_group_rows: int | None = 2_000_000) -> DataFrame:
+                    tiebreak: Sequence[str] = (), end: str = "end_date") -> DataFrame:
     """Validity end of each version: the day before the next version of the same key
     starts (NULL if that start is NULL), NULL for the last version.
 
-    Versions are ordered by `start` ascending with NULL first, then `tiebreak`;
-    NULL keys form one group.
+    Versions are ordered by `start`, then the `tiebreak` columns, then all others, each
+    ascending with NULL first; NULL keys form one group.
 
-    A window partitioned by key processes each key in one task.  So the size of the
-    largest key group is checked first (one aggregation); when it exceeds
-    `max_group_rows`, the next version is found by position instead: rows are
-    numbered in (key, start, tiebreak) order across range partitions, and each row
-    is joined to the row at the next position, an equi-join on a unique key.
-    `max_group_rows=None` skips the check and always uses the window.
+    Among versions that start on one day, all but the last end the day before.  So only
+    the distinct days of a key meet in its window, however many rows the key has, and
+    repeated rows are counted before any shuffle.
     """
-    order = [F.col(start).asc_nulls_first(), *tiebreak]
-    if max_group_rows is not None:
-        largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        if largest > max_group_rows:
-            return _close_intervals_by_position(df, keys, start, order, end)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(end, F.date_sub(F.lead(F.col(start)).over(w), 1))
-
-
-def _close_intervals_by_position(df: DataFrame, keys: Sequence[str], start: str,
-                                 order: Sequence[Column], end: str) -> DataFrame:
-    from strata.operators.keys import with_surrogate_key
-
-    pos = "__strata_pos"
-    key_order = [F.col(k).asc_nulls_first() for k in keys]
-    numbered = with_surrogate_key(df, [*key_order, *order], pos)
-    following = numbered.select(
-        (F.col(pos) - 1).alias(pos),
-        *[F.col(k).alias(f"__strata_next_{k}") for k in keys],
-        F.col(start).alias("__strata_next_start"),
-    )
-    joined = numbered.join(following, pos, "left")
-    same_key = None
-    for k in keys:
-        cond = F.col(k).eqNullSafe(F.col(f"__strata_next_{k}"))
-        same_key = cond if same_key is None else (same_key & cond)
-    next_end = F.when(same_key, F.date_sub(F.col("__strata_next_start"), 1))
-    return joined.select(*df.columns, next_end.alias(end))
+    copies, last, following, copy = "__strata_copies", "__strata_last", "__strata_next", "__strata_copy"
+    rest = [*tiebreak, *(c for c in df.columns if c not in (*keys, start, *tiebreak))]
+    row = F.struct(*(rest or [start]))
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
+    by_key = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first())
+    days = (rows.groupBy(*keys, start).agg(F.max(row).alias(last))
+            .withColumn(following, F.lead(F.col(start)).over(by_key)))
+    days = days.select(last, following, *[F.col(c).alias(f"__strata_day_{c}") for c in (*keys, start)])
+    same = [F.col(c).eqNullSafe(F.col(f"__strata_day_{c}")) for c in (*keys, start)]
+    joined = rows.join(days, same, "left").withColumn(
+        copy, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(copies))))
+    is_last = (F.col(copy) == 1) & row.eqNullSafe(F.col(last))
+    return joined.select(*df.columns, F.date_sub(
+        F.when(is_last, F.col(following)).otherwise(F.col(start)), 1).alias(end))

@@ -53,7 +53,7 @@ def product_intervals(raw: DataFrame, end: str = "end_date") -> DataFrame:
     """Raw product versions with the derived validity end, grouped by the unsplit key."""
     return close_intervals(
         raw, ["prd_key"], "prd_start_dt",
-        [F.col(c).asc_nulls_first() for c in PRODUCT_TIEBREAK], end=end,
+        PRODUCT_TIEBREAK, end=end,
     )
 
 

@@ -52,15 +52,3 @@ def test_product_intervals(spark):
     current = silver.products(df).where(F.col("prd_end_dt").isNull())
     keys = sorted(r["prd_key"] or "" for r in current.collect())
     assert keys.count("P1") == 2
-
-
-def test_positional_intervals_match_window(spark, data_dir):
-    from strata.operators.history import close_intervals
-    from strata.sources.tables import BronzeFiles
-    raw = BronzeFiles(spark, f"{data_dir}/odd").table("crm_prd_info")
-    hot = raw.unionByName(raw.where(F.col("prd_key").isNull() | (F.col("prd_id") % 2 == 0)))
-    tiebreak = [F.col(c).asc_nulls_first() for c in silver.PRODUCT_TIEBREAK]
-    window = close_intervals(hot, ["prd_key"], "prd_start_dt", tiebreak, max_group_rows=None)
-    positional = close_intervals(hot, ["prd_key"], "prd_start_dt", tiebreak, max_group_rows=0)
-    assert sorted(map(tuple, window.collect()), key=repr) == \
-        sorted(map(tuple, positional.collect()), key=repr)

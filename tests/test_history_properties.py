@@ -36,12 +36,11 @@ def test_latest_matches_brute_force(spark, rows):
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.lists(st.tuples(KEYS, DAYS, st.integers(1, 4)), max_size=25), st.booleans())
-def test_intervals_match_brute_force(spark, rows, by_position):
+@given(st.lists(st.tuples(KEYS, DAYS, st.integers(1, 4)), max_size=25))
+def test_intervals_match_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "k string, s date, i int")
     got = Counter(map(tuple, close_intervals(
-        df, ["k"], "s", [F.col("i").asc_nulls_first()], end="e",
-        max_group_rows=0 if by_position else None).collect()))
+        df, ["k"], "s", ["i"], end="e").collect()))
     expected = Counter()
     for key in {r[0] for r in rows}:
         group = sorted((r for r in rows if r[0] == key),
