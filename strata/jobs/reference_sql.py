@@ -567,9 +567,11 @@ per_customer AS (
          count(DISTINCT date_trunc('month', order_date)) AS months
   FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL
   GROUP BY customer_key)
-SELECT c.country, CAST(p.first_year AS INTEGER) AS first_year, count(*) AS customers,
-       count(*) FILTER (WHERE p.months > 1) AS repeat_customers,
-       round(count(*) FILTER (WHERE p.months > 1) / count(*), 4) AS repeat_rate
+SELECT c.country, CAST(p.first_year AS INTEGER) AS first_year,
+       count(DISTINCT c.customer_id) AS customers,
+       count(DISTINCT c.customer_id) FILTER (WHERE p.months > 1) AS repeat_customers,
+       round(count(DISTINCT c.customer_id) FILTER (WHERE p.months > 1) / count(DISTINCT c.customer_id), 4)
+         AS repeat_rate
 FROM per_customer p LEFT JOIN dim_customers c ON p.customer_key = c.customer_key
 GROUP BY 1, 2""")
 

@@ -168,11 +168,13 @@ def quality_report(bronze: dict[str, DataFrame], star: Star, as_of=None) -> Data
             ("check_version_dates", "crm_prd_info", "", w,
              Q.out_of_order_condition("prd_start_dt", ["prd_end_dt"])),
         ]),
-        _count_conditions(silver.sales(bronze["crm_sales_details"], keep={"__raw_order_dt": "sls_order_dt"}), [
+        _count_conditions(bronze["crm_sales_details"], [
+            ("check_int_dates", "crm_sales_details", "sls_order_dt", w,
+             Q.bad_int_dates_condition("sls_order_dt")),
+        ]),
+        _count_conditions(s["crm_sales_details"], [
             ("check_untrimmed", "crm_sales_details", "sls_ord_num", w,
              Q.untrimmed_condition("sls_ord_num")),
-            ("check_int_dates", "crm_sales_details", "sls_order_dt", w,
-             Q.bad_int_dates_condition("__raw_order_dt")),
             ("check_date_order", "crm_sales_details", "", w,
              Q.out_of_order_condition("sls_order_dt", ["sls_ship_dt", "sls_due_dt"])),
             ("check_sales_identity", "crm_sales_details", "", w,

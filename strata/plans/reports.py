@@ -26,7 +26,7 @@ def revenue_by_country_category(fact: DataFrame, customers: DataFrame,
     """Revenue, units and lines per (customer country, product category); a missing
     match or value is its own NULL group."""
     pre = _measure_sums(fact, ["customer_key", "product_key"])
-    cust = customers.select("customer_key", "country")
+    cust = customers.select("customer_key", "customer_id", "country")
     prod = products.select("product_key", "category")
     joined = (pre.join(cust, "customer_key", "left")
               .join(prod, "product_key", "left"))
@@ -186,7 +186,7 @@ def customers_by_age_band(customers: DataFrame, as_of=None) -> DataFrame:
 def repeat_purchase_rate(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Customer retention per (customer country, year of first order): customers
     with a dated order, those who ordered in more than one calendar month, and
-    their share.
+    their share.  A customer with several dimension rows counts once.
 
     Months are counted per customer key before the dimension join, so a hot
     customer is reduced to one row per month before any shuffle of the join.
@@ -195,9 +195,9 @@ def repeat_purchase_rate(fact: DataFrame, customers: DataFrame) -> DataFrame:
                     .groupBy("customer_key")
                     .agg(F.year(F.min("order_date")).alias("first_year"),
                          F.count_distinct(F.trunc("order_date", "month")).alias("months")))
-    joined = per_customer.join(customers.select("customer_key", "country"), "customer_key", "left")
+    joined = per_customer.join(customers.select("customer_key", "customer_id", "country"), "customer_key", "left")
     return (joined.groupBy("country", "first_year")
-            .agg(F.count(F.lit(1)).alias("customers"),
-                 F.count_if(F.col("months") > 1).alias("repeat_customers"))
+            .agg(F.count_distinct("customer_id").alias("customers"),
+                 F.count_distinct(F.when(F.col("months") > 1, F.col("customer_id"))).alias("repeat_customers"))
             .withColumn("repeat_rate",
                         F.round(F.col("repeat_customers") / F.col("customers"), 4)))

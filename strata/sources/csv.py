@@ -2,8 +2,7 @@
 
 The header line is skipped and fields bind to the fixed schema by position.  A
 malformed line (wrong field count, a non-integer in an integer field) fails the
-scan (FAILFAST) rather than being dropped or nulled.  Note that FAILFAST only
-fires for columns that are actually parsed, so validate by writing all columns.
+scan (FAILFAST) rather than being dropped or nulled.
 """
 
 from __future__ import annotations
@@ -35,6 +34,8 @@ def csv_options(quoted: bool, multiline: bool = False, line_sep: str | None = "\
         "ignoreTrailingWhiteSpace": "false",
         "encoding": "UTF-8",
         "multiLine": "true" if multiline else "false",
+        # Parse whole lines even when few columns are read, so that a malformed line always fails.
+        "columnPruning": "false",
     }
     if line_sep is not None and not multiline:
         opts["lineSep"] = line_sep
