@@ -206,7 +206,7 @@ def _merged(table: pa.Table) -> pa.Table:
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the stretches out of the texts' bytes."""
-    for batch in batches:
+    for batch in (piece for whole in batches for piece in pieces(whole, "text")):
         kept, removed, spans = [], [], []
         for text, row in zip(batch.column("text"), batch.column("stretches").to_pylist()):
             raw = text.as_buffer().to_pybytes() if text.is_valid else b""
