@@ -134,21 +134,21 @@ def test_token_files_hold_all_ids_in_order(docs, scratch):
 
 def test_best_segmentations_match_all_paths(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    pieces = Pieces(path)
+    pieces = Pieces(path, 5)
 
     def every(text):
         if not text:
             return [0.0]
-        return [s + pieces.scores[text[:n]][0] for n in range(1, len(text) + 1)
-                if text[:n] in pieces.scores for s in every(text[n:])]
-
-    for text in ("thinking", "the end", "a"):
-        units = [every("▁" + w) for w in text.split(" ")]
-        sums = [0.0]
-        for unit in units:
-            sums = [a + b for a in sums for b in unit]
-        best = pieces.encode(text, 5)
-        assert np.allclose([s for s, _ in best], sorted(sums, reverse=True)[:5])
+        found = [s + pieces.scores[text[:n]] for n in range(1, len(text) + 1)
+                 if text[:n] in pieces.scores for s in every(text[n:])]
+        if text[0] not in pieces.scores:
+            found += [s + pieces.byte_score * len(text[0].encode()) for s in every(text[1:])]
+        return found
+
+    texts = ["thinking", "the end", "", "a", "to   be,\n or", "x\U0001f9ff\u0b95y no", "\U0001f9ff", " ", "\0a\0"]
+    for text, best in zip(texts, pieces.encode(texts)):
+        sums = sorted(every("▁" + text.replace(" ", "▁")), reverse=True) if text else [0.0]
+        assert np.allclose([s for s, _ in best], sums[:5])
         assert len({ids for _, ids in best}) == len(best)
         assert all(pieces.decode(ids) == text for _, ids in best)
     assert all(r["restored"] for r in segment(docs, path).collect())
