@@ -19,7 +19,8 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.operators.rows import with_load_time
@@ -202,8 +203,7 @@ def build_gold(wh: Warehouse, silver_tables: Mapping[str, DataFrame] | None = No
     _ensure_gold_tables(wh)
     results = []
 
-    def store(relation: str, df: DataFrame) -> WriteResult:
-        started = time.monotonic()
+    def store(relation: str, df: DataFrame, started: float) -> WriteResult:
         path = gold_build_path(wh, relation, build_id)
         rows = write_counted(conform(df, schemas.gold_schema(relation)), path)
         return WriteResult("gold", relation, "ok", rows, time.monotonic() - started, None, path)
@@ -212,13 +212,15 @@ def build_gold(wh: Warehouse, silver_tables: Mapping[str, DataFrame] | None = No
         return spark.read.schema(schemas.gold_schema(relation)).parquet(
             gold_build_path(wh, relation, build_id))
 
+    # Numbering the dimensions runs jobs, so their time counts from here.
+    started = time.monotonic()
     dim_customers, dim_products = build_dimensions(s)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        stored_dims = [pool.submit(store, "dim_customers", dim_customers),
-                       pool.submit(store, "dim_products", dim_products)]
+        stored_dims = [pool.submit(store, "dim_customers", dim_customers, started),
+                       pool.submit(store, "dim_products", dim_products, started)]
         results.extend(f.result() for f in stored_dims)
     results.append(store("fact_sales", gold.fact_sales(
-        s["crm_sales_details"], stored("dim_products"), stored("dim_customers"))))
+        s["crm_sales_details"], stored("dim_products"), stored("dim_customers")), time.monotonic()))
     for r in results:
         # A build becomes visible to the catalog only after its write committed.
         spark.sql(f"ALTER TABLE {_gold_data(wh)}.{r.table} ADD IF NOT EXISTS PARTITION "
@@ -259,6 +261,35 @@ def published_build(wh: Warehouse) -> str | None:
     return wh.spark.table(name).first()[0]
 
 
+def published_gold(wh: Warehouse) -> dict[str, DataFrame]:
+    """The three gold relations of the build that is published now.
+
+    The build is looked up once, so the relations stay together when a later build is
+    published before they are read.
+    """
+    build_id = published_build(wh)
+    if build_id is None:
+        raise ValueError("no gold build is published")
+    return {rel: wh.spark.table(f"{_gold_data(wh)}.{rel}").where(F.col(BUILD_COLUMN) == build_id).drop(BUILD_COLUMN)
+            for rel in schemas.GOLD_RELATIONS}
+
+
+def gold_build_history(wh: Warehouse) -> DataFrame:
+    """One row per stored gold build, oldest first by build_number: its id, the rows of each
+    relation, and whether the published views read it."""
+    counts = {"customer_rows": "dim_customers", "product_rows": "dim_products", "sales_rows": "fact_sales"}
+    history = wh.spark.sql(f"SHOW PARTITIONS {_gold_data(wh)}.fact_sales").select(
+        F.substring_index("partition", "=", -1).alias(BUILD_COLUMN))
+    # Build ids start with the time of the build; there is one row for each build.
+    history = history.select(F.row_number().over(Window.orderBy(BUILD_COLUMN)).cast("bigint").alias("build_number"),
+                             BUILD_COLUMN)
+    for column, rel in counts.items():
+        rows = wh.spark.table(f"{_gold_data(wh)}.{rel}").groupBy(BUILD_COLUMN).agg(F.count("*").alias(column))
+        history = history.join(rows, BUILD_COLUMN, "left")
+    return history.select("build_number", BUILD_COLUMN, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+                          F.col(BUILD_COLUMN).eqNullSafe(F.lit(published_build(wh))).alias("published"))
+
+
 def gold_report(results: list[WriteResult], spark: SparkSession, namespace: str = "gold") -> DataFrame:
     rows = [(f"{namespace}.{r.table}", r.rows) for r in results]
     return spark.createDataFrame(rows, "view_name string, rows bigint")

@@ -48,10 +48,9 @@ def build_star(bronze: dict[str, DataFrame], as_of=None) -> Star:
 
 
 def stored_star(wh) -> Star:
-    """The star as stored in a warehouse: its silver tables and the published gold
-    views, so checks and reports read the loaded layers without rebuilding them."""
+    """The star as stored in a warehouse: its silver tables and the three relations of one
+    published gold build, so checks and reports read the loaded layers without rebuilding them."""
     from strata import schemas
+    from strata.plans.loads import published_gold
 
-    silver_tables = {t: wh.table("silver", t) for t in schemas.TABLES}
-    return Star(silver_tables, wh.table("gold", "dim_customers"), wh.table("gold", "dim_products"),
-                wh.table("gold", "fact_sales"))
+    return Star({t: wh.table("silver", t) for t in schemas.TABLES}, **published_gold(wh))

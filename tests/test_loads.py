@@ -115,3 +115,21 @@ def test_quality_over_stored_layers_matches_rebuild(spark, wh, scratch, data_dir
     bronze = BronzeFiles(spark, f"{data_dir}/odd").all()
     rebuilt = quality_report(bronze, build_star(bronze, AS_OF), AS_OF)
     assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, rebuilt.collect()))
+
+
+def test_opened_star_stays_with_its_build(spark, wh, scratch, data_dir):
+    from strata.plans.star import stored_star
+    from strata.sources.tables import BronzeFiles
+
+    loads.load_silver(wh, BronzeFiles(spark, f"{data_dir}/odd").all(), AS_OF, AT)
+    first, results = loads.load_gold(wh)
+    star = stored_star(wh)
+    sales = wh.table("silver", "crm_sales_details")
+    silver_tables = {t: wh.table("silver", t) for t in schemas.TABLES}
+    second, _ = loads.load_gold(wh, {**silver_tables, "crm_sales_details": sales.where("false")})
+    rows = {r.table: r.rows for r in results}
+    assert star.fact_sales.count() == rows["fact_sales"] > 0
+    assert wh.table("gold", "fact_sales").count() == 0
+    dims = rows["dim_customers"], rows["dim_products"]
+    assert sorted(map(tuple, loads.gold_build_history(wh).collect())) == [
+        (1, first, *dims, rows["fact_sales"], False), (2, second, *dims, 0, True)]
