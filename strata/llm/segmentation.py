@@ -81,7 +81,7 @@ class Pieces:
             self._tables[length] = first_bits, hashes[order], np.array(ids, dtype=np.int32)[order]
             for k in range(length - 1):
                 self._pairs[_pair_slots(codes.reshape(-1, length)[:, k:k + 2].T).ravel()] = True
-        self._known: dict[str, tuple[float, bytes, float, list[Path]]] = {}
+        self._known: dict[str, tuple[float, bytes, float, tuple[Path, ...]]] = {}
 
     def _lattice(self, codes: np.ndarray) -> np.ndarray:
         """The piece of each length that ends at each character, or -1."""
@@ -136,7 +136,7 @@ class Pieces:
         paths = list(zip(scores.tolist(), ids))
         for unit, i, j in zip(units, first, first[1:]):
             loss = paths[i][0] - paths[i + 1][0] if j > i + 1 else np.inf
-            self._known[unit] = *paths[i], loss, paths[i:j]
+            self._known[unit] = *paths[i], loss, tuple(paths[i:j])
 
     def _search(self, starts: np.ndarray, ends: np.ndarray, totals: np.ndarray, length: np.ndarray,
                 own: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
@@ -221,7 +221,7 @@ class Pieces:
         known = list(map(self._known.__getitem__, units))
         return [self._combine(known[a:b]) for a, b in zip(first, first[1:])]
 
-    def _combine(self, units: list[tuple[float, bytes, float, list[Path]]]) -> list[Path]:
+    def _combine(self, units: list[tuple[float, bytes, float, tuple[Path, ...]]]) -> list[Path]:
         """The n best segmentations of a text from those of its units."""
         if not units:
             return [(0.0, b"")]
