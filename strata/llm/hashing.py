@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 WORDS_PER_SHINGLE = 5
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint8)
