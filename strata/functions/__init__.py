@@ -3,47 +3,3 @@
 Every function here takes and returns pyspark Columns built from Spark built-ins,
 so they stay inside whole-stage code generation and never shuffle.
 """
-
-from strata.functions.cleanse import (
-    MARITAL_STATUS,
-    GENDER,
-    PRODUCT_LINE,
-    COUNTRY_ALIASES,
-    GENDER_PREFIXES,
-    STRICT_GENDER,
-    HIDDEN_CHARS,
-    INVISIBLE_CHARS,
-    UNKNOWN,
-    as_column,
-    decode,
-    decode_prefix,
-    decode_strict,
-    default_null,
-    int_to_date,
-    null_if_future,
-    prefer,
-    remove_chars,
-    repair_amount,
-    repair_price,
-    scrub,
-    split_key,
-    standardize,
-    strip_prefix,
-    trim_spaces,
-)
-from strata.functions.scalar import (
-    bracketed,
-    day_before,
-    int_div,
-    length_rtrim,
-    utf16_byte_length,
-)
-
-__all__ = [
-    "MARITAL_STATUS", "GENDER", "PRODUCT_LINE", "COUNTRY_ALIASES", "GENDER_PREFIXES",
-    "STRICT_GENDER", "HIDDEN_CHARS", "INVISIBLE_CHARS", "UNKNOWN", "as_column", "decode",
-    "decode_prefix", "decode_strict", "default_null", "int_to_date", "null_if_future", "prefer",
-    "remove_chars", "repair_amount", "repair_price", "scrub", "split_key", "standardize",
-    "strip_prefix", "trim_spaces", "bracketed", "day_before", "int_div", "length_rtrim",
-    "utf16_byte_length",
-]

@@ -5,26 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import reports
-from strata.plans.star import Star, build_star
+from strata.plans.star import Star, build_customer_star, build_report_star
 from strata.sources.tables import BronzeFiles
 
 
-def _star(spark: SparkSession, folder: str, as_of=None) -> Star:
-    return build_star(BronzeFiles(spark, folder).all(), as_of)
+def _star(spark: SparkSession, folder: str, as_of, *joins: str) -> Star:
+    """The star for a report that joins the named dimensions."""
+    return build_report_star(BronzeFiles(spark, folder).all(), as_of, joins)
 
 
 def revenue_by_country_category(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    s = _star(spark, folder, as_of)
+    s = _star(spark, folder, as_of, "customers", "products")
     return reports.revenue_by_country_category(s.fact_sales, s.dim_customers, s.dim_products)
 
 
 def monthly_revenue_by_category(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    s = _star(spark, folder, as_of)
+    s = _star(spark, folder, as_of, "products")
     return reports.monthly_revenue_by_category(s.fact_sales, s.dim_products)
 
 
 def top_customers_by_revenue(spark: SparkSession, folder: str, as_of=None, k: int = 10) -> DataFrame:
-    s = _star(spark, folder, as_of)
+    s = build_customer_star(BronzeFiles(spark, folder).all(), as_of)
     return reports.top_customers_by_revenue(s.fact_sales, s.dim_customers, k)
 
 
@@ -33,30 +34,31 @@ def unlinked_sales_value(spark: SparkSession, folder: str, as_of=None) -> DataFr
 
 
 def customer_sales_summary(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    s = _star(spark, folder, as_of)
+    s = build_customer_star(BronzeFiles(spark, folder).all(), as_of)
     return reports.customer_sales_summary(s.fact_sales, s.dim_customers)
 
 
 def approx_customers_by_country(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    s = _star(spark, folder, as_of)
+    s = _star(spark, folder, as_of, "customers")
     return reports.approx_customers_by_country(s.fact_sales, s.dim_customers)
 
 
 def approx_line_amount_quantiles(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    s = _star(spark, folder, as_of)
+    s = _star(spark, folder, as_of, "products")
     return reports.approx_line_amount_quantiles(s.fact_sales, s.dim_products)
 
 
 def ship_lead_time_by_category(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    s = _star(spark, folder, as_of)
+    s = _star(spark, folder, as_of, "products")
     return reports.ship_lead_time_by_category(s.fact_sales, s.dim_products)
 
 
 def customers_by_age_band(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    from strata.jobs.layers import dim_customers
-    return reports.customers_by_age_band(dim_customers(spark, folder, as_of), as_of)
+    s = _star(spark, folder, as_of, "customers")
+    return reports.customers_by_age_band(s.dim_customers, as_of)
 
 
 def repeat_purchase_rate(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    s = _star(spark, folder, as_of)
+    # It counts customers, not lines, so products need not repeat the lines.
+    s = _star(spark, folder, as_of, "customers", "products")
     return reports.repeat_purchase_rate(s.fact_sales, s.dim_customers)

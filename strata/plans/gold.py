@@ -85,8 +85,12 @@ def sales_keys(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales fact: every silver line with product and customer surrogate keys."""
-    df = sales_keys(sales, products, customers)
-    return df.select(
+    return fact_columns(sales_keys(sales, products, customers))
+
+
+def fact_columns(sales: DataFrame) -> DataFrame:
+    """Silver sales lines that carry both keys, under the fact's column names."""
+    return sales.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
         "customer_key",

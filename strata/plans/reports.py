@@ -4,7 +4,7 @@ The fact is the large side.  Where a report needs only additive measures per
 dimension key, the fact is aggregated by that key *before* the join: the join then
 sees one row per key instead of one per line, and a hot key (a trade account with
 a large share of all lines) collapses map-side instead of overloading one task.
-Dimension keys are unique, so this is exact.
+This is exact: a line counts once for each dimension row that has its key.
 """
 
 from __future__ import annotations
@@ -195,7 +195,7 @@ def repeat_purchase_rate(fact: DataFrame, customers: DataFrame) -> DataFrame:
                     .groupBy("customer_key")
                     .agg(F.year(F.min("order_date")).alias("first_year"),
                          F.count_distinct(F.trunc("order_date", "month")).alias("months")))
-    joined = per_customer.join(customers.select("customer_key", "customer_id", "country"), "customer_key", "left")
+    joined = per_customer.join(customers.select("customer_key", "customer_id", "country"), "customer_key")
     return (joined.groupBy("country", "first_year")
             .agg(F.count_distinct("customer_id").alias("customers"),
                  F.count_distinct(F.when(F.col("months") > 1, F.col("customer_id"))).alias("repeat_customers"))

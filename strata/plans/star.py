@@ -6,7 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from strata.operators.joins import lookup_key
 from strata.plans import gold, silver
 
 
@@ -47,6 +49,38 @@ def build_star(bronze: dict[str, DataFrame], as_of=None) -> Star:
     return Star(s, dim_c, dim_p, fact)
 
 
+def build_report_star(bronze: dict[str, DataFrame], as_of=None,
+                      joins: tuple[str, ...] = ("customers", "products")) -> Star:
+    """The star keyed by natural keys, for reports that return no surrogate key.
+
+    Nothing is numbered or written: `customer_key` holds the customer id and
+    `product_key` the product number.  Several dimension rows can share such a key, so
+    a report joins each dimension named in `joins` exactly once, and may first sum the
+    fact by its key.  For a dimension not named, the fact already holds each line once
+    per matching row, with a NULL key where none matches.
+    """
+    s = silver.build(bronze, as_of)
+    customers = gold.customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]) \
+        .withColumn("customer_key", F.col("customer_id"))
+    products = gold.product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"]) \
+        .withColumn("product_key", F.col("product_number"))
+    lines = s["crm_sales_details"]
+    lines = (lines.withColumn("product_key", F.col("sls_prd_key")) if "products" in joins
+             else lookup_key(lines, products, "sls_prd_key", "product_number", "product_key"))
+    lines = (lines.withColumn("customer_key", F.col("sls_cust_id")) if "customers" in joins
+             else lookup_key(lines, customers, "sls_cust_id", "customer_id", "customer_key"))
+    return Star(s, customers, products, gold.fact_columns(lines))
+
+
+def build_customer_star(bronze: dict[str, DataFrame], as_of=None) -> Star:
+    """The star for reports that return customer keys: only customers are numbered."""
+    star = build_report_star(bronze, as_of)
+    s = star.silver
+    star.dim_customers = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    star.fact_sales = gold.fact_sales(s["crm_sales_details"], star.dim_products, star.dim_customers)
+    return star
+
+
 def stored_star(wh) -> Star:
     """The star as stored in a warehouse: its silver tables and the three relations of one
     published gold build, so checks and reports read the loaded layers without rebuilding them."""

@@ -56,14 +56,12 @@ def test_filters_and_pruning_reach_the_scan(spark, data_dir):
     assert "ReadSchema: struct<sls_ord_num:string,sls_cust_id:bigint>" in text
 
 
-def test_report_aggregates_fact_before_dimension_joins(bronze):
-    from strata.plans import reports
+def test_report_sums_sales_before_any_join(spark, data_dir):
+    from strata.jobs import reports
 
-    star = build_star(bronze)
-    df = reports.revenue_by_country_category(star.fact_sales, star.dim_customers,
-                                             star.dim_products)
+    df = reports.revenue_by_country_category(spark, f"{data_dir}/sf0.001")
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
-    pre = optimized.find("Aggregate [customer_key")
-    assert pre != -1
-    # The join that brings in the country sits above the per-key aggregate.
-    assert optimized.rfind("Join LeftOuter", 0, pre) != -1
+    sums = optimized.find("Aggregate [customer_key")
+    sales = optimized.find("sls_sales", sums)
+    assert sums != -1 and sales != -1
+    assert "Join" not in optimized[sums:optimized.find("Relation", sums)]
