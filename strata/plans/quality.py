@@ -222,7 +222,7 @@ def late_orders(sales: DataFrame, neighbours: int = 5, min_days: int = 30) -> Da
     """Orders dated well before the orders around them in order-number order.
 
     An order's date is the earliest valid order date of its lines; orders without
-    one are not placed.  Orders are numbered by order number (gapless positions
+    one are not placed.  Outer spaces of order numbers are ignored.  Orders are numbered by order number (gapless positions
     over range partitions), each order sends its date to the positions of its
     `neighbours` predecessors and successors (a fan-out of 2 * neighbours rows, an
     equi-join on position), and an order is late when its date plus `min_days`
@@ -232,7 +232,7 @@ def late_orders(sales: DataFrame, neighbours: int = 5, min_days: int = 30) -> Da
     from strata.operators.keys import with_surrogate_key
 
     orders = (sales.where(F.col("sls_ord_num").isNotNull())
-              .groupBy("sls_ord_num")
+              .groupBy(F.trim("sls_ord_num").alias("sls_ord_num"))
               .agg(F.min("sls_order_dt").alias("order_date"),
                    F.count(F.lit(1)).alias("lines"),
                    F.sum("sls_sales").alias("revenue"))
