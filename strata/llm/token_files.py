@@ -8,6 +8,7 @@ columns alone reads little else.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 END_ID = 0
 CACHED_WORDS = 400_000
+_WORD_START = re.compile(r" (?=\S)")
 SCHEMA = "shard int, doc_id long, shard_start long, n_tokens long, token_ids array<int>"
 WRITE_OPTIONS = {
     "compression": "zstd",
@@ -31,8 +33,9 @@ WRITE_OPTIONS = {
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words.
 
-    A byte-level tokenizer never joins a space that starts a word with what stands before it, so
-    a text of single spaces may be cut there without changing its ids.
+    A byte-level tokenizer starts a new stretch at a space before a character that is not white,
+    whatever stands before the space, and no token reaches over that start.  A text cut only
+    there keeps its ids.  White space before another white character stays with its word.
     """
 
     def __init__(self, path: str):
@@ -43,19 +46,19 @@ class WordEncoder:
         size = self._tokenizer.get_vocab_size()
         # A byte-level token has one character for each of its bytes.
         self._token_bytes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(size)])
-        self._known: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}  # the ids of a space and the word
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words that start with a space as one text, and cut its ids at the words' ends."""
+        """Encode words, a space before each, as one text, and cut its ids at the words' ends."""
         for first in range(0, len(words), 20_000):
             part = words[first:first + 20_000]
-            ids = self._encode(["".join(part)])[0]
+            ids = self._encode([" " + " ".join(part)])[0]
             ends = np.cumsum(self._token_bytes[np.frombuffer(ids, dtype="<u4")])
-            cuts = np.searchsorted(ends, np.cumsum([len(w.encode()) for w in part])) + 1
+            cuts = np.searchsorted(ends, np.cumsum([len(w.encode()) + 1 for w in part])) + 1
             cuts = [0, *(4 * cuts).tolist()]
             self._known.update(zip(part, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
 
@@ -63,13 +66,16 @@ class WordEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
-        plain = [not ("  " in t or t.endswith(" ")) for t in texts]
-        words = [t.replace(" ", "\0 ").split("\0") if ok and "\0" not in t else None for t, ok in zip(texts, plain)]
-        rest = {w for row in words if row for w in row[1:]}
-        self._learn(list(rest.difference(self._known)))
         known = self._known
-        whole = iter(self._encode([row[0] if row else t for row, t in zip(words, texts)]))
-        return [next(whole) + b"".join(map(known.__getitem__, row[1:])) if row else next(whole) for row in words]
+        rows = [t.split(" ") for t in texts]
+        new = set().union(*(row[1:] for row in rows)).difference(known)
+        inner = {w for w in new if not w[:1].strip()}  # the space before them starts no word
+        if inner:
+            rows = [row if inner.isdisjoint(row[1:]) else _WORD_START.split(t) for row, t in zip(rows, texts)]
+            new = set().union(*(row[1:] for row in rows)).difference(known)
+        self._learn(list(new))
+        heads = self._encode([row[0] for row in rows])
+        return [head + b"".join(map(known.__getitem__, row[1:])) for head, row in zip(heads, rows)]
 
 
 _encoders: dict[str, WordEncoder] = {}  # one for each Python worker, kept between its tasks

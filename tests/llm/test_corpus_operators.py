@@ -17,7 +17,7 @@ from strata.llm.near_dedup import near_duplicates
 from strata.llm.personal_data import find_personal_data, span_list
 from strata.llm.repeated_text import LENGTH, front_code, front_decode, merge_runs, remove_repeats
 from strata.llm.segmentation import Pieces, segment
-from strata.llm.token_files import END_ID, token_index, write_token_files
+from strata.llm.token_files import END_ID, WordEncoder, token_index, write_token_files
 from strata.llm.toxicity import score_toxicity, train
 from strata.llm.vector_search import top_k, whole_vectors
 
@@ -132,6 +132,20 @@ def test_token_files_hold_all_ids_in_order(docs, scratch):
         start += len(ids)
 
 
+def test_words_have_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole, encode, rng = Tokenizer.from_file(path), WordEncoder(path), random.Random(3)
+    white = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    parts = [" "] * 30 + ["\u00a0", " \u00a0"] * 10 + ["\n", "\0", "x", "y's", "'s", "12", "...", "\u00e9", "\u4e2d"] * 3 + white
+    texts = ["x \u00a0 \u00a0 y", "", " ", " \u00a0"] + ["".join(rng.choices(parts, k=30)) for _ in range(3000)]
+    for first in range(0, len(texts), 100):
+        some = texts[first:first + 100]
+        got = [np.frombuffer(ids, dtype="<u4").tolist() for ids in encode(some)]
+        assert got == [whole.encode(t, add_special_tokens=False).ids for t in some]
+
+
 def test_best_segmentations_match_all_paths(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     pieces = Pieces(path, 5)
