@@ -208,6 +208,14 @@ def test_main_text(spark):
     assert [t for t, _ in blocks("a < b <i>c</i><!-- d")] == ["a < b c"]
 
 
+@pytest.mark.parametrize("element", [
+    "<svg/>", "<svg class='a>b' width='1' />", "<svg-icon></svg-icon>", "<template-x name='a'></template-x>",
+    "<title-bar />", "<svg width='1'><title>no</title></svg>"])
+def test_text_after_an_element_without_text_is_kept(element):
+    found = blocks(f"<p>Before</p>{element}<p>After</p><svg><text>no</text></svg><p>End</p>")
+    assert [text for text, _ in found] == ["Before", "After", "End"]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (near_duplicates(none), dedup_lines(none), remove_repeats(none), find_personal_data(none)):
