@@ -39,7 +39,57 @@ _INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose end tag may be missing: they end where the next one of their kind starts.
-_SELF_CLOSING = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
+_SELF_CLOSING = frozenset("p option h1 h2 h3 h4 h5 h6".split())
+# The open items that a new item ends, with all that is open inside them, ...
+_ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd")}
+# ... unless an element other than these is open in between.
+_WITHIN_ITEMS = frozenset("address div p".split())
+# The open parts of the same table that a new part ends, with all that is open inside them.
+_CELLS = ("td", "th")
+_SECTIONS = ("thead", "tbody", "tfoot", "tr", *_CELLS)
+_TABLE_PARTS = {"td": _CELLS, "th": _CELLS, "tr": ("tr", *_CELLS),
+                "thead": _SECTIONS, "tbody": _SECTIONS, "tfoot": _SECTIONS}
+
+
+class _OpenElements:
+    """The elements open at a place in a page, and where those of each tag are."""
+
+    def __init__(self) -> None:
+        self.tags = [""]
+        self.features: list[frozenset[int]] = [frozenset()]
+        self._walls = [0]  # for each: the last element up to it that is not in _WITHIN_ITEMS
+        self._places: dict[str, list[int]] = {}
+
+    def _last(self, tag: str) -> int:
+        """The place of the innermost open element of a tag, or 0."""
+        places = self._places.get(tag)
+        return places[-1] if places else 0
+
+    def _cut(self, place: int) -> None:
+        for tag in self.tags[place:]:
+            self._places[tag].pop()
+        del self.tags[place:], self.features[place:], self._walls[place:]
+
+    def close(self, tag: str) -> None:
+        """End the innermost open element of a tag, if any, with all that is open inside it."""
+        if place := self._last(tag):
+            self._cut(place)
+
+    def open(self, tag: str, features: frozenset[int]) -> None:
+        """Start an element inside the open ones, after those that it ends."""
+        if tag in _SELF_CLOSING and self.tags[-1] == tag:
+            self._cut(len(self.tags) - 1)
+        elif ended := _ITEMS.get(tag) or _TABLE_PARTS.get(tag):
+            wall = self._last("table") if tag in _TABLE_PARTS else 0
+            wall = wall or self._walls[-1]
+            places = [p for p in map(self._last, ended) if p and p >= wall]
+            if places:
+                self._cut(min(places))
+        around, place = self.features[-1], len(self.tags)
+        self._walls.append(self._walls[-1] if tag in _WITHIN_ITEMS else place)
+        self._places.setdefault(tag, []).append(place)
+        self.tags.append(tag)
+        self.features.append(around if features <= around else around | features)
 
 
 def _slot(feature: str) -> int:
@@ -62,7 +112,7 @@ def blocks(page: str | None) -> list[tuple[str, tuple[int, ...]]]:
     styles and the like hold no text.  Missing end tags and broken markup are tolerated.
     """
     found: list[tuple[str, tuple[int, ...]]] = []
-    stack: list[tuple[str, frozenset[int]]] = [("", frozenset())]
+    around = _OpenElements()
     parts: list[str] = []
     linked, in_link, own = 0, False, ""
 
@@ -70,7 +120,7 @@ def blocks(page: str | None) -> list[tuple[str, tuple[int, ...]]]:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((text, _describe(text, linked, own, stack[-1][1])))
+            found.append((text, _describe(text, linked, own, around.features[-1])))
         parts, linked = [], 0
 
     def add(text: str) -> None:
@@ -97,18 +147,11 @@ def blocks(page: str | None) -> list[tuple[str, tuple[int, ...]]]:
         in_link = False
         if closing:
             own = ""
-            depth = next((i for i in range(len(stack) - 1, max(len(stack) - 200, 0), -1)
-                          if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            around.close(tag)
             continue
         own = tag
-        if tag in _VOID:
-            continue
-        if tag in _SELF_CLOSING and stack[-1][0] == tag:
-            stack.pop()
-        around, new = stack[-1][1], _element_features(tag, m[4] or m[7] or "")
-        stack.append((tag, around if new <= around else around | new))
+        if tag not in _VOID:
+            around.open(tag, _element_features(tag, m[4] or m[7] or ""))
     add(page[at:])
     close_block()
     return found

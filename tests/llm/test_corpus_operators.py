@@ -216,6 +216,24 @@ def test_text_after_an_element_without_text_is_kept(element):
     assert [text for text, _ in found] == ["Before", "After", "End"]
 
 
+@pytest.mark.parametrize("outer, row", [
+    ("table", "<tr><td>a<td><div>b"), ("table", "<tbody><tr><th>a"), ("dl", "<dt>a<dd><p>b"), ("ul", "<li><p>a"),
+    ("div", "<section>a")])
+def test_end_tags_close_elements_with_many_open_ones_inside(outer, row):
+    story = "<div class='content'><p>Story"
+    found = blocks(f"<aside class='sidebar'><{outer}>{row * 500}</{outer}><p>c</aside>{story}")
+    assert found[-1] == blocks(story)[-1]
+    assert found[-2] == blocks("<aside class='sidebar'><p>c")[-1]
+
+
+def test_a_new_item_ends_only_items_of_its_own_list():
+    inner = blocks("<ul class='menu'><li class='first'><ul><li>a</ul>b<li>c")
+    assert [slots == blocks(f"<ul class='menu'><li{name}>{text}")[-1][1] for (text, slots), name in zip(
+        inner[::2], (" class='first'", ""))] == [True, True]
+    table = "<table class='page'><tr><td class='content'>"
+    assert blocks(f"{table}<table><tr><td>a<tr><td>b</table><p>c")[-1] == blocks(f"{table}<p>c")[-1]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (near_duplicates(none), dedup_lines(none), remove_repeats(none), find_personal_data(none)):
