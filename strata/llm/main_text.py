@@ -31,7 +31,9 @@ _MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)([^>]*+)>"
     r"|<[!?/][^>]*+>", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# The values of class, id and role; quoted values of other attributes are passed over.
+_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))"
+                    r"|=\s*(?:\"[^\"]*\"|'[^']*')", re.I)
 _WORD = re.compile(r"[a-zA-Z]{2,}")
 # Elements that belong to the text around them.
 _INLINE = frozenset(
@@ -97,12 +99,13 @@ def _slot(feature: str) -> int:
 
 
 @lru_cache(maxsize=100_000)
+def _named_features(tag: str, names: str) -> frozenset[int]:
+    return frozenset(map(_slot, {f"in {tag}", *(f"name {w.lower()}" for w in _WORD.findall(names))}))
+
+
 def _element_features(tag: str, attributes: str) -> frozenset[int]:
     """Slots of a tag and of the words in its class, id and role."""
-    names = {f"in {tag}"}
-    for groups in _NAMES.findall(attributes[:2000]):
-        names.update(f"name {w.lower()}" for w in _WORD.findall("".join(groups)))
-    return frozenset(map(_slot, names))
+    return _named_features(tag, " ".join(map("".join, _NAMES.findall(attributes))).strip() if attributes else "")
 
 
 def blocks(page: str | None) -> list[tuple[str, tuple[int, ...]]]:

@@ -234,6 +234,13 @@ def test_a_new_item_ends_only_items_of_its_own_list():
     assert blocks(f"{table}<table><tr><td>a<tr><td>b</table><p>c")[-1] == blocks(f"{table}<p>c")[-1]
 
 
+def test_names_after_long_attributes_count():
+    data = "{\"id\": \"class='content'\"}".replace("'", "&#39;") + "x" * 5000
+    page = "<div data-props='{}' class='sidebar' id=menu><p>a"
+    assert blocks(page.format(data)) == blocks(page.format("")) != blocks("<div><p>a")
+    assert blocks("<div title=\"class='content'\"><p>a") == blocks("<div><p>a")
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (near_duplicates(none), dedup_lines(none), remove_repeats(none), find_personal_data(none)):
