@@ -23,7 +23,7 @@ from strata.llm.hashing import _LOWER, SubstringHashes, mix, pieces, split_words
 SLOTS = 1 << 18
 STRETCH = 256  # tokens; longer lines are tagged in stretches of this length
 BEGINNINGS = (4, 5, 6, 8)
-TRAINING_DOCUMENTS = 1000  # of each label, at most
+TRAINING_DOCUMENTS = 2000  # of each label, at most
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
@@ -102,17 +102,30 @@ def token_labels(tokens: Tokens, toxic: np.ndarray, least_documents: int = 8,
     A feature marks them if at least `least_documents` toxic texts hold it and its share of the
     toxic texts is `least_ratio` times that of the clean ones.
     """
-    text = np.repeat(np.arange(len(toxic)), np.diff(tokens.first))
-    marking = np.zeros(SLOTS, dtype=bool)
-    columns = tokens.features[:, :-1].astype(np.int64)
-    held = np.unique((columns + text[:, None] * SLOTS).ravel())
-    slot, owner = held % SLOTS, held // SLOTS
-    bad = np.bincount(slot, weights=toxic[owner], minlength=SLOTS)
-    good = np.bincount(slot, minlength=SLOTS) - bad
+    columns = tokens.features.T[:-1]
+    bad, good = np.zeros(SLOTS), np.zeros(SLOTS)  # texts that hold each feature
+    for count, label in ((bad, 1), (good, 0)):
+        for text in np.flatnonzero(toxic == label):
+            count[np.unique(columns[:, tokens.first[text]:tokens.first[text + 1]])] += 1
     ratio = ((bad + 0.5) / (toxic.sum() + 1)) / ((good + 0.5) / ((1 - toxic).sum() + 1))
     marking = (bad >= least_documents) & (ratio >= least_ratio)
     marking[0] = False
-    return (marking[columns].any(axis=1) & (toxic[text] == 1)).astype(np.int64)
+    marked = np.zeros(len(tokens.features), dtype=bool)
+    for column in columns:
+        marked |= marking[column]
+    return (marked & np.repeat(toxic == 1, np.diff(tokens.first))).astype(np.int64)
+
+
+def _training_tokens(texts: pa.Array) -> Tokens:
+    """The tokens of all texts without their places, read a piece at a time to save memory."""
+    first, features, lengths = [np.zeros(1, dtype=np.int64)], [np.zeros((0, len(BEGINNINGS) + 2), dtype=np.int32)], []
+    for piece in pieces(pa.record_batch([texts], ["text"]), "text"):
+        tokens = tokenize(*utf8(piece.column("text")))
+        first.append(first[-1][-1] + tokens.first[1:])
+        features.append(tokens.features)
+        lengths.append(tokens.lengths)
+    none = np.zeros(0, dtype=np.int64)
+    return Tokens(none, none, np.concatenate(first), np.concatenate(features), np.concatenate([none, *lengths]))
 
 
 def train(texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0) -> ToxicityModel:
@@ -121,7 +134,7 @@ def train(texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0) -> Toxi
     Without labelled texts, every score is 0.5.
     """
     toxic = np.asarray(toxic, dtype=np.int64)
-    tokens = tokenize(*utf8(texts))
+    tokens = _training_tokens(texts)
     _, sample, kinds = np.unique(tokens.features[:, 0], return_index=True, return_inverse=True)
     chain = fit(tokens.features[sample], kinds, token_labels(tokens, toxic), tokens.lengths, SLOTS)
     marginals = chain.marginals(chain.emissions(tokens.features), Layout(tokens.lengths))

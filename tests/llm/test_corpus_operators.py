@@ -18,7 +18,7 @@ from strata.llm.personal_data import find_personal_data, span_list
 from strata.llm.repeated_text import LENGTH, front_code, front_decode, merge_runs, remove_repeats
 from strata.llm.segmentation import Pieces, segment
 from strata.llm.token_files import END_ID, WordEncoder, token_index, write_token_files
-from strata.llm.toxicity import score_toxicity, train
+from strata.llm.toxicity import score_toxicity, train, train_from_tables
 from strata.llm.vector_search import top_k, whole_vectors
 
 DOCS = "doc_id long, text string, a string"
@@ -196,6 +196,17 @@ def test_toxicity_on_unseen_texts(spark):
     assert got[2]["spans"] == got[3]["spans"] == [] and got[2]["score"] < 0.5
 
 
+def test_toxicity_learns_words_of_few_documents(spark):
+    # Made-up texts; "grumblefot" stands for an offensive word in 12 of 2000 toxic documents.
+    made = [(i, f"{words(5, i)} {'grumblefot' if i < 24 else 'snarkwug'}" if i % 2 else words(6, i), i % 2)
+            for i in range(4000)]
+    table = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    model = train_from_tables(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    texts = spark.createDataFrame([(1, "you grumblefot there"), (2, "you visited there")], "doc_id long, text string")
+    got = rows(score_toxicity(texts, model))
+    assert got[1]["score"] > got[2]["score"]
+
+
 def test_main_text(spark):
     page = ("<html><head><title>no</title><script>var a = '<p>';</script></head><body><div class='menu'><ul><li>"
             "<a href='/'>Home</a><li><a href='/'>News</a></ul></div><div class='content'><h1>A &amp; B</h1><p>First"
