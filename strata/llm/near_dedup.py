@@ -21,10 +21,11 @@ from strata.llm.components import connected_components
 from strata.llm.hashing import mix, pieces, shingle_sets
 from strata.llm.stored import store
 
-BANDS, ROWS = 25, 4
+SLOTS = 100  # of a signature; the bands use the first of them, sketches all
+BANDS, ROWS = 21, 3
 SIMILARITY_PERCENT = 75
-# Of the 100 slots, a pair at 0.75 shares 75 on average and fewer than 57 once in 50,000 times.
-LEAST_EQUAL_SLOTS = 57
+# Of the 100 slots, a pair at 0.75 shares 75 on average and fewer than 52 once in 5,000,000 times.
+LEAST_EQUAL_SLOTS = 52
 BLOCK = 256
 _STEP = 56  # a signature value is the permutation rank above 56 random bits
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -72,9 +73,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + salt), dtype=np.uint64)])
                     for salt in (np.uint64(_GOLDEN), np.uint64(1))]
             prints = [(s[offsets[1:]] - s[offsets[:-1]]).view(np.int64) for s in sums]
-            signature = super_minhash(hashes, offsets, BANDS * ROWS)
+            signature = super_minhash(hashes, offsets, SLOTS)
             sketch = [row.tobytes() for row in signature.astype(np.uint8)]
-            signature = signature.reshape(-1, BANDS, ROWS)
+            signature = signature[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS)
             keys = np.tile(np.arange(BANDS, dtype=np.uint64), (piece.num_rows, 1))
             for r in range(ROWS):
                 keys = mix(keys * np.uint64(3) + signature[:, :, r])
@@ -192,7 +193,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs: doc_id (long, distinct) and text; other columns are ignored.  Documents are linked
     when the Jaccard similarity of their sets of five-word shingles is at least 0.75, checked
     on the full sets; `component_id` is the smallest doc_id that links reach, and `kept` marks
-    that document.  Banding misses a link at exactly 0.75 with a probability of about 1e-4.
+    that document.  Banding misses a link at exactly 0.75 with a probability of about 1e-5.
 
     A text under five words has its whole word sequence as its only shingle.  Null texts and
     texts without words are linked with nothing and kept.  Rows without doc_id are left out.

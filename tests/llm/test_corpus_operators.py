@@ -1,6 +1,7 @@
 """Each operator against a plain version over small rows.  All texts here are made up."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -13,7 +14,7 @@ import pytest
 from strata.llm.decontamination import benchmark_overlaps
 from strata.llm.line_dedup import dedup_lines
 from strata.llm.main_text import blocks, extract_main_text
-from strata.llm.near_dedup import near_duplicates
+from strata.llm.near_dedup import BANDS, LEAST_EQUAL_SLOTS, ROWS, SLOTS, near_duplicates
 from strata.llm.personal_data import find_personal_data, span_list
 from strata.llm.repeated_text import LENGTH, front_code, front_decode, merge_runs, remove_repeats
 from strata.llm.segmentation import Pieces, segment
@@ -63,6 +64,12 @@ def test_near_duplicates_match_all_pairs(docs):
         i: (len(s), group[i], group[i] == i) for i, s in texts.items()}
 
 
+def test_links_at_the_least_similarity_are_rarely_missed():
+    no_band = (1 - 0.75**ROWS)**BANDS
+    few_slots = sum(math.comb(SLOTS, n) * 0.75**n * 0.25**(SLOTS - n) for n in range(LEAST_EQUAL_SLOTS))
+    assert no_band + few_slots < 1.1e-5
+
+
 def test_line_dedup_keeps_the_first_document(docs):
     got = rows(dedup_lines(docs).select("doc_id", "n_dropped", "kept_text"))
     assert got[10]["kept_text"] == "line number one\n LINE number one \nshort\nshort"
