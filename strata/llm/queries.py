@@ -12,6 +12,7 @@ from strata.llm.line_dedup import dedup_lines
 from strata.llm.main_text import extract_main_text
 from strata.llm.near_dedup import near_duplicates
 from strata.llm.personal_data import BASE_KINDS, find_personal_data, span_list
+from strata.llm.ranked_search import search
 from strata.llm.repeated_text import remove_repeats
 from strata.llm.segmentation import segment
 from strata.llm.stored import new_folder
@@ -99,3 +100,8 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     out = remove_repeats(_table(spark, folder, "documents"))
     return out.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
                       "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The best documents for every benchmark item by a ranked search over all of them."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
