@@ -13,6 +13,7 @@ from strata.llm.main_text import extract_main_text
 from strata.llm.near_dedup import near_duplicates
 from strata.llm.personal_data import BASE_KINDS, find_personal_data, span_list
 from strata.llm.ranked_search import search
+from strata.llm.repeated_phrases import remove_repeated_phrases
 from strata.llm.repeated_text import remove_repeats
 from strata.llm.segmentation import segment
 from strata.llm.stored import new_folder
@@ -105,3 +106,9 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
     """The best documents for every benchmark item by a ranked search over all of them."""
     return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier place of the corpus holds."""
+    out = remove_repeated_phrases(_table(spark, folder, "documents"))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
