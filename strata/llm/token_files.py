@@ -8,7 +8,6 @@ columns alone reads little else.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -17,9 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.hashing import SubstringHashes, pieces, utf8
+
 END_ID = 0
-CACHED_WORDS = 400_000
-_WORD_START = re.compile(r" (?=\S)")
+SLOT_BITS = 20  # slots for remembered words
+REMEMBERED_IDS = 16_000_000
+# Bytes that surely begin a character other than white space; some characters that begin with
+# C2, E1, E2 or E3 are white.
+_STARTS_WORD = np.ones(256, dtype=bool)
+_STARTS_WORD[[*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3]] = False
 SCHEMA = "shard int, doc_id long, shard_start long, n_tokens long, token_ids array<int>"
 WRITE_OPTIONS = {
     "compression": "zstd",
@@ -30,52 +35,103 @@ WRITE_OPTIONS = {
 }
 
 
+def _gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The stretches of `values` that begin at `starts`, one after another."""
+    before = np.cumsum(counts) - counts
+    return values[np.repeat(starts - before, counts) + np.arange(counts.sum())]
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words.
 
     A byte-level tokenizer starts a new stretch at a space before a character that is not white,
     whatever stands before the space, and no token reaches over that start.  A text cut only
-    there keeps its ids.  White space before another white character stays with its word.
+    there keeps its ids.  Texts that hold a special token's string are encoded uncut.
+
+    Words are remembered by hash, each in the one slot that its hash names, where a newer word
+    replaces an older one; their ids lie in one array.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         size = self._tokenizer.get_vocab_size()
         # A byte-level token has one character for each of its bytes.
         self._token_bytes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(size)])
-        self._known: dict[str, bytes] = {}  # the ids of a space and the word
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
+        self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._hashes = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
+        self._starts = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+        self._counts = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+        self._ids, self._used = np.zeros(0, dtype=np.uint32), 0
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype=np.uint32)
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words, a space before each, as one text, and cut its ids at the words' ends."""
-        for first in range(0, len(words), 20_000):
-            part = words[first:first + 20_000]
-            ids = self._encode([" " + " ".join(part)])[0]
-            ends = np.cumsum(self._token_bytes[np.frombuffer(ids, dtype="<u4")])
-            cuts = np.searchsorted(ends, np.cumsum([len(w.encode()) + 1 for w in part])) + 1
-            cuts = [0, *(4 * cuts).tolist()]
-            self._known.update(zip(part, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        known = self._known
-        rows = [t.split(" ") for t in texts]
-        new = set().union(*(row[1:] for row in rows)).difference(known)
-        inner = {w for w in new if not w[:1].strip()}  # the space before them starts no word
-        if inner:
-            rows = [row if inner.isdisjoint(row[1:]) else _WORD_START.split(t) for row, t in zip(rows, texts)]
-            new = set().union(*(row[1:] for row in rows)).difference(known)
-        self._learn(list(new))
-        heads = self._encode([row[0] for row in rows])
-        return [head + b"".join(map(known.__getitem__, row[1:])) for head, row in zip(heads, rows)]
+    def _keep(self, ids: np.ndarray) -> int:
+        """Append ids to those remembered; returns where they start."""
+        start, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._ids):
+            self._ids = np.concatenate([self._ids[:start], np.zeros(self._used, dtype=np.uint32)])
+        self._ids[start:self._used] = ids
+        return start
+
+    def _learn(self, raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray, words: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray]:
+        """Encode stretches of `raw`; returns where the ids of each start and how many there are.
+
+        Those marked as `words` begin at a cut, so many of them are encoded as one text.
+        """
+        at, counts = np.zeros(len(starts), dtype=np.int64), np.zeros(len(starts), dtype=np.int64)
+        joined = np.flatnonzero(words)
+        for first in range(0, len(joined), 20_000):
+            part = joined[first:first + 20_000]
+            ids = self._encode([_gather(raw, starts[part], lengths[part]).tobytes().decode()])[0]
+            ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(lengths[part])) + 1
+            counts[part] = np.diff(ends, prepend=0)
+            at[part] = self._keep(ids) + ends - counts[part]
+        alone = np.flatnonzero(~words)
+        texts = [raw[a:a + n].tobytes().decode() for a, n in zip(starts[alone].tolist(), lengths[alone].tolist())]
+        for i, ids in zip(alone.tolist(), self._encode(texts)):
+            at[i], counts[i] = self._keep(ids), len(ids)
+        return at, counts
+
+    def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and the number of ids of each."""
+        raw, bounds = utf8(column)
+        if self._used > REMEMBERED_IDS:
+            self._used = 0
+            self._counts[:] = 0
+        cut = np.zeros(len(raw) + 1, dtype=bool)
+        cut[:-2] = (raw[:-1] == 32) & _STARTS_WORD[raw[1:]]
+        cut[bounds[1:] - 1] = False  # a space at the end of a text; of an empty first text, the last entry
+        data = raw.tobytes() if self._special else b""
+        for content in self._special:
+            found = data.find(content)
+            while found >= 0:
+                text = np.searchsorted(bounds, found, side="right") - 1
+                cut[bounds[text]:bounds[text + 1]] = False
+                found = data.find(content, max(int(bounds[text + 1]), found + 1))
+        edge = cut.copy()
+        edge[bounds] = True
+        edges = np.flatnonzero(edge)
+        starts, lengths = edges[:-1], np.diff(edges)
+        hashes = SubstringHashes(raw)(starts, edges[1:])
+        slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        at, counts = self._starts[slots], self._counts[slots]
+        new = np.flatnonzero((self._hashes[slots] != hashes) | (counts == 0))
+        if len(new):
+            _, sample, same = np.unique(hashes[new], return_index=True, return_inverse=True)
+            sample = new[sample]
+            new_at, new_counts = self._learn(raw, starts[sample], lengths[sample], cut[starts[sample]])
+            at[new], counts[new] = new_at[same], new_counts[same]
+            self._hashes[slots[new]] = hashes[new]
+            self._starts[slots[new]], self._counts[slots[new]] = at[new], counts[new]
+        owner = np.searchsorted(bounds, starts, side="right") - 1
+        totals = np.zeros(len(column), dtype=np.int64)
+        np.add.at(totals, owner, counts)
+        return _gather(self._ids, at, counts), totals
 
 
 _encoders: dict[str, WordEncoder] = {}  # one for each Python worker, kept between its tasks
@@ -89,20 +145,17 @@ def _encode_shard(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         encode = _encoders.setdefault(path, None) or WordEncoder(path)
         _encoders[path] = encode
         shard, start = TaskContext.get().partitionId(), 0
-        end = np.array([END_ID], dtype="<u4").tobytes()
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                ids = [x + end for x in encode([t or "" for t in part.column("text").to_pylist()])]
-                n = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-                ends = np.concatenate([[0], np.cumsum(n)])
-                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
-                                                 pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(n), shard, dtype=np.int32)), part.column("doc_id"),
-                     pa.array(start + ends[:-1]), pa.array(n), lists],
-                    ["shard", "doc_id", "shard_start", "n_tokens", "token_ids"])
-                start += int(ends[-1])
+        for piece in (piece for whole in batches for piece in pieces(whole, "text")):
+            ids, n = encode(piece.column("text"))
+            ids = np.insert(ids, np.cumsum(n), END_ID)
+            n += 1
+            ends = np.concatenate([[0], np.cumsum(n)])
+            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.view(np.int32)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(n), shard, dtype=np.int32)), piece.column("doc_id"),
+                 pa.array(start + ends[:-1]), pa.array(n), lists],
+                ["shard", "doc_id", "shard_start", "n_tokens", "token_ids"])
+            start += int(ends[-1])
 
     return run
 

@@ -146,10 +146,12 @@ def test_words_have_the_ids_of_whole_texts():
     whole, encode, rng = Tokenizer.from_file(path), WordEncoder(path), random.Random(3)
     white = [chr(c) for c in range(0x3001) if chr(c).isspace()]
     parts = [" "] * 30 + ["\u00a0", " \u00a0"] * 10 + ["\n", "\0", "x", "y's", "'s", "12", "...", "\u00e9", "\u4e2d"] * 3 + white
-    texts = ["x \u00a0 \u00a0 y", "", " ", " \u00a0"] + ["".join(rng.choices(parts, k=30)) for _ in range(3000)]
+    special = ["a<|endoftext|>b", "a   <|endoftext|> b c", "<|endoftext|>", " <|endoftext|><|endoftext|> ", "x<|endoftext|"]
+    texts = ["x \u00a0 \u00a0 y", "", " ", " \u00a0", *special] + ["".join(rng.choices(parts, k=30)) for _ in range(3000)]
     for first in range(0, len(texts), 100):
         some = texts[first:first + 100]
-        got = [np.frombuffer(ids, dtype="<u4").tolist() for ids in encode(some)]
+        ids, counts = encode(pa.array(some))
+        got = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
         assert got == [whole.encode(t, add_special_tokens=False).ids for t in some]
 
 
