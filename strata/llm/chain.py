@@ -102,11 +102,12 @@ class Chain:
 
 
 def fit(features: np.ndarray, kinds: np.ndarray, states: np.ndarray, lengths: np.ndarray,
-        slots: int, rounds: int = 60, rate: float = 0.5, decay: float = 1e-4) -> Chain:
+        slots: int, rounds: int = 60, rate: float = 0.5, decay: float = 0.1) -> Chain:
     """Train on labelled sequences by adaptive gradient ascent of the likelihood.
 
     features: one row of slots for each kind of item; kinds: the kind of each item; states: its
-    label, 0 or 1.  Slot 0 is padding.
+    label, 0 or 1.  Slot 0 is padding.  `decay` pulls weights towards 0 as strongly as so many
+    items would, so that rare features count however many items there are.
     """
     layout = Layout(lengths)
     chain = Chain(np.zeros(slots), np.zeros((2, 2)))
@@ -119,12 +120,12 @@ def fit(features: np.ndarray, kinds: np.ndarray, states: np.ndarray, lengths: np
         expected = np.zeros((2, 2))
         error = states - chain.marginals(chain.emissions(features)[kinds], layout, expected)
         by_kind = np.bincount(kinds, weights=error, minlength=len(features))
-        gradient = np.bincount(features.ravel(), weights=np.repeat(by_kind, features.shape[1]),
-                               minlength=slots) / total - decay * chain.weights
+        gradient = (np.bincount(features.ravel(), weights=np.repeat(by_kind, features.shape[1]),
+                                minlength=slots) - decay * chain.weights) / total
         gradient[0] = 0
         squares += gradient**2
         chain.weights += rate * gradient / np.sqrt(squares)
-        move_gradient = (seen - expected) / total - decay * chain.moves
+        move_gradient = (seen - expected - decay * chain.moves) / total
         move_squares += move_gradient**2
         chain.moves += rate * move_gradient / np.sqrt(move_squares)
     return chain

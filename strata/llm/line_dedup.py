@@ -105,17 +105,20 @@ def dedup_lines(docs: DataFrame, batches: int = 4, min_length: int = MIN_LENGTH)
         if high is not None:
             limits.append(F.col("doc_id") <= high)
         runs.add(lines.where(reduce(Column.__and__, limits)))
+    cut = "_dropped"
+    while cut in docs.columns:
+        cut += "_"
     dropped = (lines.join(runs.known(), ["h1", "h2"]).where("owner < doc_id")
-               .groupBy("doc_id").agg(F.collect_list("position").alias("_dropped")))
+               .groupBy("doc_id").agg(F.collect_list("position").alias(cut)))
     parts = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_dropped"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(cut))
     # The outer transform binds the lines once, instead of splitting the text for each of them.
     lines_kept = F.transform(F.array(parts), lambda p: F.transform(kept, lambda i: F.get(p, i)))
-    whole = F.col("_dropped").isNull()
+    whole = F.col(cut).isNull()
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped", "kept_text")]
     return docs.select(*names).join(dropped, "doc_id", "left").select(
         *names,
         F.size(parts).cast("long").alias("n_lines"),
-        F.when(whole, 0).otherwise(F.size("_dropped")).cast("long").alias("n_dropped"),
+        F.when(whole, 0).otherwise(F.size(cut)).cast("long").alias("n_dropped"),
         F.when(whole, F.coalesce("text", F.lit(""))).otherwise(
             F.array_join(F.get(lines_kept, F.lit(0)), "\n")).alias("kept_text"))

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from strata.llm.decontamination import benchmark_overlaps
+from strata.llm.hashing import utf8
 from strata.llm.line_dedup import dedup_lines
 from strata.llm.main_text import blocks, extract_main_text
 from strata.llm.near_dedup import BANDS, LEAST_EQUAL_SLOTS, ROWS, SLOTS, near_duplicates
@@ -77,6 +78,23 @@ def test_line_dedup_keeps_the_first_document(docs):
     assert got[1]["kept_text"] == "" and got[6]["kept_text"] == "" and got[13]["kept_text"] == "\n\n"
 
 
+def test_line_dedup_equals_a_plain_pass(spark):
+    rng = random.Random(2)
+    lines = ["", " ", "short", "a longer line here", " A LONGER line here\t", "ÀÉ accents stay upper", "àé accents stay upper",
+             "123456789", "1234567890", *[words(4, i) for i in range(12)]]
+    texts = {i: "\n".join(rng.choices(lines, k=rng.randint(0, 9))) for i in range(-20, 200)}
+    seen, want = {}, {}
+    for i, text in sorted(texts.items()):
+        kept = []
+        for line in text.split("\n"):
+            key = re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\f\r"))
+            if len(key) < 10 or seen.setdefault(key, i) == i:
+                kept.append(line)
+        want[i] = ("\n".join(kept), len(text.split("\n")) - len(kept))
+    table = spark.createDataFrame([(i, t, 0, 0) for i, t in texts.items()], "doc_id long, text string, _dropped int, n_lines int")
+    assert {i: (r["kept_text"], r["n_dropped"]) for i, r in rows(dedup_lines(table)).items()} == want
+
+
 def test_personal_data_spans(spark):
     # Invented addresses and numbers; the card number is a public test number.
     text = ("é mail a.b@c.example.org_x@d.example, 10.0.0.255 and 10.0.0.256; card 4111 1111 1111 1111, "
@@ -216,6 +234,19 @@ def test_toxicity_learns_words_of_few_documents(spark):
     assert got[1]["score"] > got[2]["score"]
 
 
+def test_rare_toxic_words_among_many_tokens_count():
+    # Made-up texts; each of 15 invented words stands for an offensive one in about 20 long texts.
+    rng = random.Random(8)
+    bad = [f"zorg{i}blat" for i in range(15)]
+
+    def text(toxic):
+        return " ".join([words(400, rng.random()), *([rng.choice(bad)] if toxic else []), words(400, rng.random())])
+
+    model = train(pa.array([text(i < 300) for i in range(900)]), np.arange(900) < 300)
+    scores = model.score(*utf8(pa.array([text(i < 40) for i in range(120)])))[0]
+    assert (scores[:40] >= 0.5).sum() >= 36 and (scores[40:] >= 0.5).sum() <= 2
+
+
 def test_main_text(spark):
     page = ("<html><head><title>no</title><script>var a = '<p>';</script></head><body><div class='menu'><ul><li>"
             "<a href='/'>Home</a><li><a href='/'>News</a></ul></div><div class='content'><h1>A &amp; B</h1><p>First"
