@@ -21,10 +21,12 @@ from strata.llm.hashing import SubstringHashes, pieces, utf8
 END_ID = 0
 SLOT_BITS = 20  # slots for remembered words
 REMEMBERED_IDS = 16_000_000
-# Bytes that surely begin a character other than white space; some characters that begin with
-# C2, E1, E2 or E3 are white.
-_STARTS_WORD = np.ones(256, dtype=bool)
-_STARTS_WORD[[*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3]] = False
+# What a byte surely is.  Some characters that begin with C2, E1, E2 or E3 are white.
+_BLACK, _SPACE, _ASCII_BLACK, _FEED, _LETTER, _POINT = 1, 2, 4, 8, 16, 32
+_KINDS = bytes(
+    _BLACK * (b not in (*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3)) + _SPACE * (b == 32)
+    + _ASCII_BLACK * (32 < b < 128) + _FEED * (b == 10) + _LETTER * (65 <= b & ~32 <= 90 and b < 128)
+    + _POINT * (b in b"!\"(),-./:;?") for b in range(256))
 SCHEMA = "shard int, doc_id long, shard_start long, n_tokens long, token_ids array<int>"
 WRITE_OPTIONS = {
     "compression": "zstd",
@@ -41,12 +43,26 @@ def _gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.nd
     return values[np.repeat(starts - before, counts) + np.arange(counts.sum())]
 
 
+def _cuts(kinds: np.ndarray) -> np.ndarray:
+    """Whether a new stretch surely starts at each byte, whatever stands around it.
+
+    That is at a space before a black character, at a point after a letter, at a line feed after
+    a black character, and after a line feed between two of them.
+    """
+    cut = np.zeros(len(kinds), dtype=np.uint8)
+    here, after = kinds[:-1], kinds[1:]
+    cut[:-1] = here // _SPACE & after
+    feed = here // _ASCII_BLACK & after // _FEED & 1
+    cut[1:] |= feed | (here // _LETTER & after // _POINT)
+    cut[2:] |= feed[:-1] & kinds[2:] // _ASCII_BLACK
+    return cut & 1 == 1
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words.
 
-    A byte-level tokenizer starts a new stretch at a space before a character that is not white,
-    whatever stands before the space, and no token reaches over that start.  A text cut only
-    there keeps its ids.  Texts that hold a special token's string are encoded uncut.
+    No token of a byte-level tokenizer reaches over the places at which `_cuts` divides a text, so
+    its parts have the ids of the whole.  Texts that hold a special token's string are not cut.
 
     Words are remembered by hash, each in the one slot that its hash names, where a newer word
     replaces an older one; their ids lie in one array.
@@ -77,21 +93,33 @@ class WordEncoder:
         self._ids[start:self._used] = ids
         return start
 
-    def _learn(self, raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray, words: np.ndarray
+    def _learn(self, raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray, joined: np.ndarray, letters: np.ndarray
                ) -> tuple[np.ndarray, np.ndarray]:
         """Encode stretches of `raw`; returns where the ids of each start and how many there are.
 
-        Those marked as `words` begin at a cut, so many of them are encoded as one text.
+        `joined` and `letters` have no white character but a space at the start.  Many of the first
+        are encoded as one text, with a line feed before each.  The others, all letters, are single
+        words for the tokenizer's model.
         """
         at, counts = np.zeros(len(starts), dtype=np.int64), np.zeros(len(starts), dtype=np.int64)
-        joined = np.flatnonzero(words)
-        for first in range(0, len(joined), 20_000):
-            part = joined[first:first + 20_000]
-            ids = self._encode([_gather(raw, starts[part], lengths[part]).tobytes().decode()])[0]
-            ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(lengths[part])) + 1
-            counts[part] = np.diff(ends, prepend=0)
+
+        def lines(part: np.ndarray) -> str:
+            before = np.cumsum(lengths[part]) - lengths[part]
+            return np.insert(_gather(raw, starts[part], lengths[part]), before, 10).tobytes().decode()
+
+        words = np.flatnonzero(letters)
+        tokens = list(map(self._tokenizer.model.tokenize, lines(words).replace(" ", "\u0120").split("\n")[1:]))
+        counts[words] = list(map(len, tokens))
+        at[words] = self._keep(np.array([t.id for word in tokens for t in word], dtype=np.uint32))
+        at[words] += np.cumsum(counts[words]) - counts[words]
+        words = np.flatnonzero(joined)
+        for first in range(0, len(words), 20_000):
+            part = words[first:first + 20_000]
+            ids = self._encode([lines(part)])[0]
+            ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(lengths[part] + 1)) + 1
+            counts[part] = np.diff(ends, prepend=0) - 1
             at[part] = self._keep(ids) + ends - counts[part]
-        alone = np.flatnonzero(~words)
+        alone = np.flatnonzero(~joined & ~letters)
         texts = [raw[a:a + n].tobytes().decode() for a, n in zip(starts[alone].tolist(), lengths[alone].tolist())]
         for i, ids in zip(alone.tolist(), self._encode(texts)):
             at[i], counts[i] = self._keep(ids), len(ids)
@@ -103,20 +131,31 @@ class WordEncoder:
         if self._used > REMEMBERED_IDS:
             self._used = 0
             self._counts[:] = 0
-        cut = np.zeros(len(raw) + 1, dtype=bool)
-        cut[:-2] = (raw[:-1] == 32) & _STARTS_WORD[raw[1:]]
-        cut[bounds[1:] - 1] = False  # a space at the end of a text; of an empty first text, the last entry
-        data = raw.tobytes() if self._special else b""
+        kinds = np.frombuffer(raw.tobytes().translate(_KINDS), dtype=np.uint8)
+        edge = np.zeros(len(raw) + 1, dtype=bool)
+        edge[:-1] = _cuts(kinds)
+        last = bounds[1:][np.diff(bounds) > 0] - 1
+        edge[last] &= raw[last] != 32  # the character after such a space is the next text's
+        data, whole = raw.tobytes() if self._special else b"", []
         for content in self._special:
             found = data.find(content)
             while found >= 0:
                 text = np.searchsorted(bounds, found, side="right") - 1
-                cut[bounds[text]:bounds[text + 1]] = False
+                edge[bounds[text]:bounds[text + 1]] = False
+                whole.append(text)
                 found = data.find(content, max(int(bounds[text + 1]), found + 1))
-        edge = cut.copy()
         edge[bounds] = True
         edges = np.flatnonzero(edge)
         starts, lengths = edges[:-1], np.diff(edges)
+        spaced = raw[starts] == 32
+
+        def wholly(kind: int) -> np.ndarray:
+            """Stretches of this kind of bytes, after a space that may stand first."""
+            others = np.concatenate([[0], np.cumsum(kinds & kind == 0)])
+            return (others[edges[1:]] - others[starts] == spaced) & (lengths > spaced)
+
+        black, letters = wholly(_BLACK), wholly(_LETTER)
+        black[np.searchsorted(starts, bounds[np.array(whole, dtype=np.int64)])] = False
         hashes = SubstringHashes(raw)(starts, edges[1:])
         slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         at, counts = self._starts[slots], self._counts[slots]
@@ -124,7 +163,8 @@ class WordEncoder:
         if len(new):
             _, sample, same = np.unique(hashes[new], return_index=True, return_inverse=True)
             sample = new[sample]
-            new_at, new_counts = self._learn(raw, starts[sample], lengths[sample], cut[starts[sample]])
+            new_at, new_counts = self._learn(
+                raw, starts[sample], lengths[sample], (black & ~letters)[sample], letters[sample])
             at[new], counts[new] = new_at[same], new_counts[same]
             self._hashes[slots[new]] = hashes[new]
             self._starts[slots[new]], self._counts[slots[new]] = at[new], counts[new]
