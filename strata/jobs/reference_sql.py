@@ -481,7 +481,6 @@ GROUP BY c.customer_key, c.customer_id, c.country""")
 
 # -- loads and catalog -----------------------------------------------------------------
 
-TABLE_SCAN_SQL = "SELECT * FROM crm_sales_details"
 
 
 
@@ -547,10 +546,10 @@ SELECT p.cid, p.cntry, p.rows, i.countries FROM pairs p JOIN per_id i ON p.cid =
 
 LATE_ORDERS_SQL = _with(SILVER_SALES_CTE, """,
 orders AS (
-  SELECT sls_ord_num, min(sls_order_dt) AS order_date, count(*) AS lines,
+  SELECT trim(sls_ord_num, ' ') AS sls_ord_num, min(sls_order_dt) AS order_date, count(*) AS lines,
          CAST(sum(sls_sales) AS BIGINT) AS revenue
   FROM silver_sales WHERE sls_ord_num IS NOT NULL
-  GROUP BY sls_ord_num HAVING min(sls_order_dt) IS NOT NULL),
+  GROUP BY trim(sls_ord_num, ' ') HAVING min(sls_order_dt) IS NOT NULL),
 judged AS (
   SELECT *, quantile_disc(order_date, 0.5) OVER (
            ORDER BY sls_ord_num ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING EXCLUDE CURRENT ROW)
@@ -575,6 +574,83 @@ SELECT c.country, CAST(p.first_year AS INTEGER) AS first_year,
 FROM per_customer p LEFT JOIN dim_customers c ON p.customer_key = c.customer_key
 GROUP BY 1, 2""")
 
+
+MONTHLY_MARGIN_AS_SOLD_SQL = _with(SILVER_SALES_CTE + ",\n" + SILVER_PRODUCTS_CTE, """,
+numbered AS (SELECT row_number() OVER () AS line, * FROM silver_sales),
+matched AS (
+  SELECT n.*, p.prd_cost, p.cat_id, p.prd_key IS NOT NULL AS has_version, row_number() OVER (
+           PARTITION BY n.line ORDER BY p.prd_start_dt DESC NULLS LAST, p.prd_id DESC NULLS LAST,
+                                        p.prd_cost DESC NULLS LAST, p.cat_id DESC NULLS LAST) AS rn
+  FROM numbered n LEFT JOIN silver_products p
+    ON p.prd_key = n.sls_prd_key AND n.sls_order_dt IS NOT NULL
+       AND (p.prd_start_dt IS NULL OR p.prd_start_dt <= n.sls_order_dt)),
+judged AS (
+  SELECT *, has_version AND sls_sales IS NOT NULL AND sls_quantity IS NOT NULL AS costed
+  FROM matched WHERE rn = 1)
+SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS month, cat_id AS category_id, count(*) AS lines,
+       count(*) FILTER (WHERE costed) AS costed_lines,
+       CAST(sum(sls_sales) FILTER (WHERE costed) AS BIGINT) AS revenue,
+       CAST(sum(sls_quantity * prd_cost) FILTER (WHERE costed) AS BIGINT) AS cost,
+       CAST(sum(sls_sales - sls_quantity * prd_cost) FILTER (WHERE costed) AS BIGINT) AS margin
+FROM judged GROUP BY 1, 2""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (
+  SELECT DISTINCT trim(sls_ord_num, ' ') AS ord, sls_prd_key AS product FROM crm_sales_details
+  WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL),
+sold AS (SELECT product, count(*) AS orders FROM baskets GROUP BY product),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders_together
+  FROM baskets a JOIN baskets b ON a.ord = b.ord AND a.product < b.product GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT ord) FROM baskets)
+         / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
+FROM pairs JOIN sold a ON a.product = product_a JOIN sold b ON b.product = product_b"""
+
+CUSTOMER_HISTORY_SQL = """
+WITH records AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY cst_id, cst_create_date
+           ORDER BY cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST,
+                    cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
+  FROM crm_cust_info WHERE cst_id IS NOT NULL),
+texts AS (
+  SELECT cst_id, cst_create_date, row(
+           cst_key, trim(cst_firstname, ' '), trim(cst_lastname, ' '),
+           CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END,
+           CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END) AS t
+  FROM records WHERE rn = 1),
+compared AS (
+  SELECT *, lag(t) OVER w IS NOT DISTINCT FROM t AND row_number() OVER w > 1 AS same
+  FROM texts WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date ASC NULLS FIRST))
+SELECT cst_id, t[1] AS cst_key, t[2] AS cst_firstname, t[3] AS cst_lastname, t[4] AS cst_marital_status,
+       t[5] AS cst_gndr, cst_create_date AS valid_from,
+       lead(cst_create_date) OVER w - 1 AS valid_to, lead(1) OVER w IS NULL AS is_current
+FROM compared WHERE NOT same WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date ASC NULLS FIRST)"""
+
+CUSTOMER_RFM_SCORES_SQL = _with(SILVER_SALES_CTE + ",\n" + SILVER_CUSTOMERS_CTE, """,
+buyers AS (
+  SELECT sls_cust_id AS customer_id, max(sls_order_dt) AS last_order, count(DISTINCT trim(sls_ord_num, ' ')) AS orders,
+         CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue
+  FROM silver_sales WHERE sls_order_dt IS NOT NULL AND sls_cust_id IN (SELECT cst_id FROM silver_customers)
+  GROUP BY sls_cust_id)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS monetary_score
+FROM buyers""")
+
+RECONCILE_LAYERS_SQL = _with(STAR_CTES, f""",
+raw AS (SELECT CAST(date_trunc('month', {_int_date('sls_order_dt')}) AS DATE) AS m, count(*) AS n, sum(sls_sales) AS a
+        FROM crm_sales_details GROUP BY 1),
+slv AS (SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS m, count(*) AS n, sum(sls_sales) AS a
+        FROM silver_sales GROUP BY 1),
+gld AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS m, count(*) AS n, sum(sales_amount) AS a
+        FROM fact_sales GROUP BY 1)
+SELECT raw.m AS order_month, raw.n AS raw_lines, slv.n AS silver_lines, gld.n AS gold_lines,
+       CAST(raw.a AS BIGINT) AS raw_amount, CAST(slv.a AS BIGINT) AS silver_amount, CAST(gld.a AS BIGINT) AS gold_amount
+FROM raw JOIN slv ON slv.m IS NOT DISTINCT FROM raw.m JOIN gld ON gld.m IS NOT DISTINCT FROM raw.m""")
+
+
 def all_queries() -> dict[str, str]:
     """Job name -> reference SQL, for every job whose result SQL can state exactly."""
     out = {}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import reports
+from strata.plans import customers, products, reports, silver
 from strata.plans.star import Star, build_customer_star, build_report_star
 from strata.sources.tables import BronzeFiles
 
@@ -62,3 +62,23 @@ def repeat_purchase_rate(spark: SparkSession, folder: str, as_of=None) -> DataFr
     # It counts customers, not lines, so products need not repeat the lines.
     s = _star(spark, folder, as_of, "customers", "products")
     return reports.repeat_purchase_rate(s.fact_sales, s.dim_customers)
+
+
+def monthly_margin_as_sold(spark: SparkSession, folder: str) -> DataFrame:
+    b = BronzeFiles(spark, folder)
+    return products.monthly_margin_as_sold(silver.sales(b.table("crm_sales_details")),
+                                           silver.products(b.table("crm_prd_info")))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return products.products_bought_together(BronzeFiles(spark, folder).table("crm_sales_details"))
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_history(BronzeFiles(spark, folder).table("crm_cust_info"))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    b = BronzeFiles(spark, folder)
+    return customers.customer_rfm_scores(silver.sales(b.table("crm_sales_details")),
+                                         silver.customers(b.table("crm_cust_info")))

@@ -101,3 +101,10 @@ def fact_columns(sales: DataFrame) -> DataFrame:
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
     )
+
+
+def with_natural_keys(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """The fact's lines with the product number and customer id that their keys name."""
+    df = (fact.join(products.select("product_key", "product_number"), "product_key", "left")
+          .join(customers.select("customer_key", "customer_id"), "customer_key", "left"))
+    return df.select("order_number", "product_number", "customer_id", "order_date", "sales_amount", "quantity", "price")

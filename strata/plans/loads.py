@@ -15,7 +15,7 @@ from __future__ import annotations
 import threading
 import time
 import traceback
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from strata import schemas
 from strata.operators.rows import with_load_time
 from strata.plans import gold, silver
-from strata.plans.star import build_dimensions
 from strata.sources.csv import read_csv
 from strata.sources.warehouse import (
     Warehouse,
@@ -59,7 +58,7 @@ def _attempt(layer: str, table: str, write: Callable[[], WriteResult]) -> WriteR
                            _error_text(exc))
 
 
-def _run_tables(layer: str, writes: Sequence[tuple[str, Callable[[], WriteResult]]],
+def run_tables(layer: str, writes: Sequence[tuple[str, Callable[[], WriteResult]]],
                 parallelism: int = 1, stop_on_failure: bool = False) -> list[WriteResult]:
     """Write tables one after another, or up to `parallelism` at a time.
 
@@ -91,13 +90,14 @@ def _run_tables(layer: str, writes: Sequence[tuple[str, Callable[[], WriteResult
 
 def load_bronze(wh: Warehouse, source_dir: str,
                 manifest: Mapping[str, str] = schemas.SOURCE_FILES,
-                quoted: bool = True, multiline: bool = False,
+                quoted: bool = True, multiline: Collection[str] = schemas.MULTILINE_TABLES,
                 parallelism: int = 1) -> list[WriteResult]:
     """Replace each bronze table from its CSV file named in `manifest`.
 
     Files are read with the table's fixed schema, header skipped, fields by
     position.  A file that does not parse fails only its own table, which keeps
-    its previous contents.  Up to `parallelism` tables load at a time.
+    its previous contents.  Up to `parallelism` tables load at a time.  Quoted values may hold
+    line feeds in the files of the `multiline` tables, each of which one task reads.
     """
     spark = wh.spark
     writes = []
@@ -106,11 +106,11 @@ def load_bronze(wh: Warehouse, source_dir: str,
         schema = schemas.bronze_schema(table)
 
         def write(table=table, path=path, schema=schema):
-            df = read_csv(spark, path, schema, quoted=quoted, multiline=multiline)
+            df = read_csv(spark, path, schema, quoted=quoted, multiline=table in multiline)
             return wh.replace("bronze", table, df, schema)
 
         writes.append((table, write))
-    return _run_tables("bronze", writes, parallelism)
+    return run_tables("bronze", writes, parallelism)
 
 
 def bronze_report(results: list[WriteResult], spark: SparkSession,
@@ -134,8 +134,9 @@ SILVER_TRANSFORMS: dict[str, Callable[..., DataFrame]] = {
 
 def load_silver(wh: Warehouse, bronze: Mapping[str, DataFrame] | None = None,
                 as_of: date | None = None, at: datetime | None = None,
-                on_error: str = "raise", parallelism: int = 1) -> list[WriteResult]:
-    """Replace the six silver tables from bronze, stamping one load time `at`.
+                on_error: str = "raise", parallelism: int = 1,
+                tables: Sequence[str] = schemas.TABLES) -> list[WriteResult]:
+    """Replace the silver `tables` (by default all six) from bronze, stamping one load time `at`.
 
     `bronze` defaults to the warehouse's bronze tables.  With on_error='raise' the
     first failure stops the load (after being recorded) and raises; with
@@ -146,16 +147,16 @@ def load_silver(wh: Warehouse, bronze: Mapping[str, DataFrame] | None = None,
     if on_error not in ("raise", "continue"):
         raise ValueError(f"on_error must be 'raise' or 'continue', not {on_error!r}")
     at = at or run_time()
-    as_of = as_of or date.today()
+    as_of = as_of or wh.spark.sql("SELECT current_date()").first()[0]
     writes = []
-    for table, transform in SILVER_TRANSFORMS.items():
-        def write(table=table, transform=transform):
+    for table in tables:
+        def write(table=table, transform=SILVER_TRANSFORMS[table]):
             raw = bronze[table] if bronze is not None else wh.table("bronze", table)
             df = with_load_time(transform(raw, as_of), at)
             return wh.replace("silver", table, df, schemas.silver_schema(table))
 
         writes.append((table, write))
-    results = _run_tables("silver", writes, parallelism, stop_on_failure=on_error == "raise")
+    results = run_tables("silver", writes, parallelism, stop_on_failure=on_error == "raise")
     failed = [r for r in results if r.status == "failed"]
     if failed and on_error == "raise":
         raise RuntimeError(f"silver load of {failed[0].table} failed: {failed[0].error}")
@@ -192,35 +193,56 @@ def _ensure_gold_tables(wh: Warehouse) -> None:
                   f"LOCATION {sql_string(wh.root + '/gold/' + rel)}")
 
 
+class GoldBuildError(RuntimeError):
+    """A gold build of which a relation failed; `results` has what became of each one."""
+
+    def __init__(self, results: list[WriteResult]):
+        self.results = results
+        failed = next(r for r in results if r.status == "failed")
+        super().__init__(f"gold build of {failed.table} failed: {failed.error}")
+
+
 def build_gold(wh: Warehouse, silver_tables: Mapping[str, DataFrame] | None = None,
                build_id: str | None = None) -> tuple[str, list[WriteResult]]:
     """Write one consistent gold build (dimensions first, then the fact keyed by the
-    stored dimensions) without publishing it.  Returns the build id and results."""
+    stored dimensions) without publishing it.  Returns the build id and results.
+
+    The dimensions are independent and built side by side.  If a relation fails, the build
+    stays out of the catalog and a GoldBuildError tells the result of each relation.
+    """
     spark = wh.spark
     build_id = build_id or new_version_id()
     s = {t: (silver_tables[t] if silver_tables is not None else wh.table("silver", t))
          for t in schemas.TABLES}
     _ensure_gold_tables(wh)
-    results = []
 
-    def store(relation: str, df: DataFrame, started: float) -> WriteResult:
-        path = gold_build_path(wh, relation, build_id)
-        rows = write_counted(conform(df, schemas.gold_schema(relation)), path)
-        return WriteResult("gold", relation, "ok", rows, time.monotonic() - started, None, path)
+    def store(relation: str, build: Callable[[], DataFrame]) -> WriteResult:
+        started = time.monotonic()
+
+        def write() -> WriteResult:
+            path = gold_build_path(wh, relation, build_id)
+            rows = write_counted(conform(build(), schemas.gold_schema(relation)), path)
+            return WriteResult("gold", relation, "ok", rows, time.monotonic() - started, None, path)
+
+        return _attempt("gold", relation, write)
 
     def stored(relation: str) -> DataFrame:
         return spark.read.schema(schemas.gold_schema(relation)).parquet(
             gold_build_path(wh, relation, build_id))
 
-    # Numbering the dimensions runs jobs, so their time counts from here.
-    started = time.monotonic()
-    dim_customers, dim_products = build_dimensions(s)
+    dimensions = {
+        "dim_customers": lambda: gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
+        "dim_products": lambda: gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
+    }
     with ThreadPoolExecutor(max_workers=2) as pool:
-        stored_dims = [pool.submit(store, "dim_customers", dim_customers, started),
-                       pool.submit(store, "dim_products", dim_products, started)]
-        results.extend(f.result() for f in stored_dims)
-    results.append(store("fact_sales", gold.fact_sales(
-        s["crm_sales_details"], stored("dim_products"), stored("dim_customers")), time.monotonic()))
+        results = list(pool.map(store, dimensions, dimensions.values()))
+    if all(r.status == "ok" for r in results):
+        results.append(store("fact_sales", lambda: gold.fact_sales(
+            s["crm_sales_details"], stored("dim_products"), stored("dim_customers"))))
+    else:
+        results.append(WriteResult("gold", "fact_sales", "skipped"))
+    if any(r.status == "failed" for r in results):
+        raise GoldBuildError(results)
     for r in results:
         # A build becomes visible to the catalog only after its write committed.
         spark.sql(f"ALTER TABLE {_gold_data(wh)}.{r.table} ADD IF NOT EXISTS PARTITION "
@@ -270,6 +292,11 @@ def published_gold(wh: Warehouse) -> dict[str, DataFrame]:
     build_id = published_build(wh)
     if build_id is None:
         raise ValueError("no gold build is published")
+    return stored_gold(wh, build_id)
+
+
+def stored_gold(wh: Warehouse, build_id: str) -> dict[str, DataFrame]:
+    """The three gold relations of a stored build, published or not."""
     return {rel: wh.spark.table(f"{_gold_data(wh)}.{rel}").where(F.col(BUILD_COLUMN) == build_id).drop(BUILD_COLUMN)
             for rel in schemas.GOLD_RELATIONS}
 
@@ -321,6 +348,8 @@ def refresh(wh: Warehouse, source_dir: str, as_of: date | None = None,
         try:
             _, gold_results = load_gold(wh)
             results += gold_results
+        except GoldBuildError as exc:
+            results += exc.results
         except Exception as exc:
             results += [WriteResult("gold", rel, "failed", None, time.monotonic() - started,
                                     _error_text(exc)) for rel in schemas.GOLD_RELATIONS]

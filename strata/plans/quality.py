@@ -142,12 +142,10 @@ def _count_conditions(df: DataFrame, checks: list[tuple[str, str, str, str, obje
     return agg.select(F.inline(rows))
 
 
-def quality_report(bronze: dict[str, DataFrame], star: Star, as_of=None) -> DataFrame:
-    """All checks in one job: check_name, table_name, column_name, severity,
-    violations, passed.  Conditions on the same table share one scan."""
+def error_checks(star: Star) -> list[DataFrame]:
+    """The key and reference checks, one row each: the faults that make joins double or lose sales."""
     s = star.silver
-    w = "warning"
-    parts = [
+    return [
         _count_rows("key_violations", "crm_cust_info", "cst_id", "error",
                     A.key_violations(s["crm_cust_info"], "cst_id")),
         _count_rows("key_violations", "crm_prd_info", "prd_id", "error",
@@ -158,6 +156,16 @@ def quality_report(bronze: dict[str, DataFrame], star: Star, as_of=None) -> Data
                     anti_join_orphans(s["crm_sales_details"], s["crm_cust_info"])),
         _count_rows("star_integrity", "fact_sales", "customer_key", "error",
                     star_integrity(star, "customer")),
+    ]
+
+
+def quality_report(bronze: dict[str, DataFrame], star: Star, as_of=None) -> DataFrame:
+    """All checks in one job: check_name, table_name, column_name, severity,
+    violations, passed.  Conditions on the same table share one scan."""
+    s = star.silver
+    w = "warning"
+    parts = [
+        *error_checks(star),
         _count_conditions(s["crm_cust_info"], [
             ("check_untrimmed", "crm_cust_info", "cst_gndr", w, Q.untrimmed_condition("cst_gndr")),
         ]),

@@ -102,6 +102,9 @@ SOURCE_FILES: dict[str, str] = {
     "erp_px_cat_g1v2": "PX_CAT_G1V2.csv",
 }
 
+# Small extracts whose free text may hold line feeds; such a file can't be split over tasks.
+MULTILINE_TABLES: tuple[str, ...] = ("crm_prd_info", "erp_px_cat_g1v2")
+
 TABLES: tuple[str, ...] = tuple(BRONZE_COLUMNS)
 GOLD_RELATIONS: tuple[str, ...] = tuple(GOLD_COLUMNS)
 LAYERS: tuple[str, ...] = ("bronze", "silver", "gold")

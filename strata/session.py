@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for.  Adaptive execution re-plans joins from
 # runtime sizes (broadcasting only what turned out small) and splits skewed join
@@ -56,3 +58,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder = configured or f"{warehouse_dir(spark)}/_checkpoints"
     sc.setCheckpointDir(folder)
     return (sc.getCheckpointDir() or folder).rstrip("/")
+
+
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a new folder under the checkpoint folder; returns what reads the written rows."""
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -37,7 +37,7 @@ def csv_options(quoted: bool, multiline: bool = False, line_sep: str | None = "\
         # Parse whole lines even when few columns are read, so that a malformed line always fails.
         "columnPruning": "false",
     }
-    if line_sep is not None and not multiline:
+    if line_sep is not None:
         opts["lineSep"] = line_sep
     if quoted:
         opts.update({"quote": '"', "escape": '"', "nullValue": _NO_NULL_TOKEN, "emptyValue": ""})

@@ -1,124 +1,31 @@
-"""Incremental customer merges: fold arriving CRM customer batches into silver.
+"""Incremental customers: append arriving CRM records, pick the newest per customer on read.
 
-The table keeps, per cst_id, the winning *raw* record under the silver rule
-(latest cst_create_date with NULL oldest, then the smallest tuple of cst_key and
-the name and code columns, NULL first).  That rule is a total order, so merging is
-associative, commutative and idempotent: the result does not depend on batch
-order, and replaying a batch after a crash changes nothing.  The silver view is
-the cleansing projection of the stored winners.
-
-Storage is bucketed by a hash of cst_id.  A batch rewrites only the buckets it
-touches: it reads their current rows (partition pruning), keeps the winner per id
-among those and the batch, writes them to a new folder, and then points each
-touched bucket's catalog partition at it.  A failure before a bucket's switch
-leaves that bucket as it was.
+A batch writes only its own records, however they are spread over the customers.  The silver rule
+(latest creation date, then a fixed tie-break) is a total order over whole records, so the result
+depends neither on the order of batches nor on repeated records.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata import schemas
 from strata.plans import silver
-from strata.sources.csv import csv_options
-from strata.sources.warehouse import new_version_id, sql_string
-
-BUCKET = "cst_bucket"
-
-
-class CustomerMergeTable:
-    """A bucketed table of winning raw customer records at `root`, named `name` in the catalog."""
-
-    def __init__(self, spark: SparkSession, root: str, name: str, buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.name = name
-        self.buckets = buckets
-
-    def bucket_of(self, col: str = "cst_id"):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
-
-    def create(self) -> None:
-        if self.spark.catalog.tableExists(self.name):
-            return
-        namespace = self.name.rsplit(".", 1)[0] if "." in self.name else None
-        if namespace:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-        cols = ", ".join(f"`{c}` {t}" for c, t in schemas.BRONZE_COLUMNS["crm_cust_info"])
-        self.spark.sql(f"CREATE TABLE {self.name} ({cols}, `{BUCKET}` int) USING parquet "
-                       f"PARTITIONED BY ({BUCKET}) LOCATION {sql_string(self.root + '/current')}")
-
-    def winners(self) -> DataFrame:
-        """The stored raw winner per cst_id."""
-        return self.spark.table(self.name).drop(BUCKET)
-
-    def silver(self) -> DataFrame:
-        """The silver customer table: stored winners, cleansed."""
-        return silver.cleanse_customer_columns(self.winners())
-
-    def merge(self, batch: DataFrame) -> int:
-        """Merge one batch of raw customer records; returns the number of touched buckets."""
-        self.create()
-        best = silver.latest_customers(batch).withColumn(BUCKET, self.bucket_of())
-        touched = sorted(r[0] for r in best.select(BUCKET).distinct().collect())
-        if not touched:
-            return 0
-        current = self.spark.table(self.name).where(F.col(BUCKET).isin(touched))
-        merged = silver.latest_customers(current.unionByName(best).drop(BUCKET)) \
-            .withColumn(BUCKET, self.bucket_of())
-        folder = f"{self.root}/versions/{new_version_id()}"
-        merged.write.partitionBy(BUCKET).mode("errorifexists").parquet(folder)
-        existing = {int(r[0].split("=", 1)[1]) for r in
-                    self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        for b in touched:
-            location = sql_string(f"{folder}/{BUCKET}={b}")
-            if b in existing:
-                self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({BUCKET} = {b}) "
-                               f"SET LOCATION {location}")
-            else:
-                self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({BUCKET} = {b}) "
-                               f"LOCATION {location}")
-        self.spark.catalog.refreshTable(self.name)
-        return len(touched)
-
-
-def customer_batches_stream(spark: SparkSession, source_dir: str, fmt: str = "csv",
-                            quoted: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.bronze_schema("crm_cust_info"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fmt == "csv":
-        return reader.options(**csv_options(quoted)).csv(source_dir)
-    return reader.format(fmt).load(source_dir)
-
+from strata.streaming.segments import append, extract_stream, read_segments
 
-def start_customer_merge(spark: SparkSession, source_dir: str, table: CustomerMergeTable,
-                         checkpoint: str, fmt: str = "csv", quoted: bool = True,
-                         max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
-    """Merge each micro-batch of arriving customer files into `table`.
 
-    Progress is saved under `checkpoint`; a batch replayed after a stop is merged
-    again, which is harmless because the merge is idempotent.
-    """
-    table.create()
+def start_customer_records(spark: SparkSession, source_dir: str, target_dir: str,
+                           checkpoint: str, fmt: str = "csv", quoted: bool = True,
+                           max_files_per_trigger: int | None = None,
+                           available_now: bool = True, processing_time: str | None = None,
+                           query_name: str | None = None) -> StreamingQuery:
+    """Start appending raw customer records with an id to the table at `target_dir`."""
+    stream = extract_stream(spark, "crm_cust_info", source_dir, fmt, quoted, max_files_per_trigger)
+    return append(stream.where("cst_id IS NOT NULL"), target_dir, checkpoint, available_now, processing_time,
+                  query_name)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (touched buckets, then the merge); keep it for both.
-        batch.persist()
-        try:
-            table.merge(batch)
-        finally:
-            batch.unpersist()
 
-    stream = customer_batches_stream(spark, source_dir, fmt, quoted, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(merge_batch)
-              .option("checkpointLocation", checkpoint)
-              .queryName(f"customer_merge_{uuid.uuid4().hex[:8]}"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def read_silver_customers(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The silver customer table: the newest committed record per customer, cleansed."""
+    return silver.customers(read_segments(spark, target_dir, schemas.bronze_schema("crm_cust_info")))

@@ -1,11 +1,7 @@
 """Continuous silver sales: cleanse sales extract files as they arrive.
 
-The silver sales rules need only the row itself, so the stream is a stateless
-projection from a file source to a parquet file sink.  The source records which
-files each micro-batch read and the sink commits each batch's files in its own
-log, both under the checkpoint location, so a stopped query resumes where it left
-off and every input row is written exactly once.  Readers of the target folder see
-only committed files.
+The silver sales rules need only the row itself, so the stream is a stateless projection from the
+arriving files to an append-only table.
 """
 
 from __future__ import annotations
@@ -15,18 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata import schemas
 from strata.plans import silver
-from strata.sources.csv import csv_options
-
-
-def sales_extract_stream(spark: SparkSession, source_dir: str, fmt: str = "csv",
-                         quoted: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bronze sales rows from files arriving in `source_dir`, with the fixed schema."""
-    reader = spark.readStream.schema(schemas.bronze_schema("crm_sales_details"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fmt == "csv":
-        return reader.options(**csv_options(quoted)).csv(source_dir)
-    return reader.format(fmt).load(source_dir)
+from strata.streaming.segments import append, extract_stream, read_segments
 
 
 def start_silver_sales(spark: SparkSession, source_dir: str, target_dir: str,
@@ -34,25 +19,14 @@ def start_silver_sales(spark: SparkSession, source_dir: str, target_dir: str,
                        max_files_per_trigger: int | None = None,
                        available_now: bool = True, processing_time: str | None = None,
                        query_name: str | None = None) -> StreamingQuery:
-    """Start appending cleansed sales rows from `source_dir` to parquet at `target_dir`.
+    """Start appending cleansed sales rows from `source_dir` to the table at `target_dir`.
 
-    available_now=True processes every file present and stops (a scheduled
-    incremental run); otherwise the query keeps running with `processing_time`
-    triggers.  Restarting with the same `checkpoint` resumes without loss or
-    duplication.
+    Restarting with the same `checkpoint` resumes without loss or duplication.
     """
-    stream = silver.sales(sales_extract_stream(spark, source_dir, fmt, quoted, max_files_per_trigger))
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", target_dir))
-    if query_name:
-        writer = writer.queryName(query_name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    stream = extract_stream(spark, "crm_sales_details", source_dir, fmt, quoted, max_files_per_trigger)
+    return append(silver.sales(stream), target_dir, checkpoint, available_now, processing_time, query_name)
 
 
 def read_silver_sales(spark: SparkSession, target_dir: str) -> DataFrame:
     """The committed rows of the streamed silver sales table."""
-    return spark.read.schema(schemas.silver_schema("crm_sales_details", with_audit=False)).parquet(target_dir)
+    return read_segments(spark, target_dir, schemas.silver_schema("crm_sales_details", with_audit=False))

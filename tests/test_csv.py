@@ -27,6 +27,14 @@ def test_quoted_round_trip(spark, scratch):
     ]
 
 
+def test_line_ends_inside_quotes_survive(spark, scratch):
+    text = 'id,cat,subcat,maintenance\n"A_1","two\nlines","cr\rlf\r\n,","Yes"\n"A_2",,"","\n"\n'
+    path = write(scratch, "lines.csv", text)
+    df = read_csv(spark, path, schemas.bronze_schema("erp_px_cat_g1v2"), quoted=True, multiline=True)
+    assert [tuple(r) for r in df.collect()] == [
+        ("A_1", "two\nlines", "cr\rlf\r\n,", "Yes"), ("A_2", None, "", "\n")]
+
+
 def test_plain_keeps_quotes_and_spaces(spark, scratch):
     text = 'cid,cntry\n CS-1 ,"US\nCS2,\n'
     path = write(scratch, "loc.csv", text)

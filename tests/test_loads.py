@@ -133,3 +133,80 @@ def test_opened_star_stays_with_its_build(spark, wh, scratch, data_dir):
     dims = rows["dim_customers"], rows["dim_products"]
     assert sorted(map(tuple, loads.gold_build_history(wh).collect())) == [
         (1, first, *dims, rows["fact_sales"], False), (2, second, *dims, 0, True)]
+
+
+def test_report_keeps_each_relations_own_result(spark, wh, scratch, data_dir, monkeypatch):
+    source = f"{scratch}/extracts-{uuid.uuid4().hex[:8]}"
+    write_extracts(f"{data_dir}/sf0.001", source)
+
+    def broken(*tables):
+        raise ValueError("no room left")
+
+    monkeypatch.setattr(loads.gold, "fact_sales", broken)
+    rows = loads.load_report(loads.refresh(wh, source, AS_OF, AT), spark).where("layer = 'gold'").collect()
+    got = {r["table_name"]: r for r in rows}
+    assert {t: r["status"] for t, r in got.items()} == {"dim_customers": "ok", "dim_products": "ok", "fact_sales": "failed"}
+    assert got["dim_customers"]["rows_written"] > 0 and got["fact_sales"]["rows_written"] is None
+    assert "no room left" in got["fact_sales"]["error"]
+    assert loads.published_build(wh) is None
+
+
+def test_failed_audit_keeps_the_published_build(spark, wh, data_dir):
+    from strata.plans.audit import audited_load_gold
+    from strata.sources.tables import BronzeFiles
+
+    bronze = BronzeFiles(spark, f"{data_dir}/sf0.001").all()
+    loads.load_silver(wh, bronze, AS_OF, AT)
+    good, published, checks = audited_load_gold(wh)
+    assert published and loads.published_build(wh) == good and len(checks) == 5
+    loads.load_silver(wh, {**bronze, "crm_cust_info": bronze["crm_cust_info"].where("false")}, AS_OF, AT)
+    _, published, checks = audited_load_gold(wh)
+    assert not published and loads.published_build(wh) == good
+    orphans = next(c for c in checks if c.check_name == "anti_join_orphans")
+    assert orphans.violations == orphans.rows_checked > 0
+
+
+def test_stored_reports_stay_with_their_build(spark, wh, data_dir, monkeypatch):
+    from strata.plans import reports, stored_reports
+    from strata.sources.tables import BronzeFiles
+
+    loads.load_silver(wh, BronzeFiles(spark, f"{data_dir}/sf0.001").all(), AS_OF, AT)
+    loads.load_gold(wh)
+    opened = loads.published_gold(wh)
+    silver_tables = {t: wh.table("silver", t) for t in schemas.TABLES}
+    loads.load_gold(wh, {**silver_tables, "crm_sales_details": silver_tables["crm_sales_details"].where("false")})
+    stored_reports.store_reports(wh, gold=opened)  # the build opened before the second refresh
+    totals = {r["report_name"]: r for r in stored_reports.report_totals(wh).collect()}
+    total = opened["fact_sales"].agg({"sales_amount": "sum"}).first()[0]
+    for name in ("revenue_by_country_category", "monthly_revenue_by_category", "unlinked_sales_value"):
+        assert totals[name]["revenue"] == total
+    assert totals["top_customers_by_revenue"]["row_count"] == 10
+
+    def broken(*tables):
+        raise ValueError("broken")
+
+    monkeypatch.setattr(reports, "unlinked_sales_value", broken)
+    results = {r.table: r.status for r in stored_reports.store_reports(wh)}
+    assert results.pop("unlinked_sales_value") == "failed" and set(results.values()) == {"ok"}
+    again = {r["report_name"]: r["revenue"] for r in stored_reports.report_totals(wh).collect()}
+    assert again["unlinked_sales_value"] == total and again["monthly_revenue_by_category"] is None
+
+
+def test_reconciled_columns_add_up_to_their_tables(spark, wh, data_dir):
+    from strata.plans.reconcile import reconcile_layers
+    from strata.sources.tables import BronzeFiles
+
+    bronze = BronzeFiles(spark, f"{data_dir}/odd")
+    wh.attach("bronze", "crm_sales_details", bronze.path("crm_sales_details"))
+    loads.load_silver(wh, bronze.all(), AS_OF, AT)
+    loads.load_gold(wh)
+    months = reconcile_layers(wh).collect()
+    assert len({r["order_month"] for r in months}) == len(months)
+    tables = {"raw": (wh.table("bronze", "crm_sales_details"), "sls_sales"),
+              "silver": (wh.table("silver", "crm_sales_details"), "sls_sales"),
+              "gold": (wh.table("gold", "fact_sales"), "sales_amount")}
+    for layer, (df, amount) in tables.items():
+        lines, total = df.selectExpr("count(*)", f"sum({amount})").first()
+        assert sum(r[f"{layer}_lines"] for r in months) == lines
+        assert sum(r[f"{layer}_amount"] or 0 for r in months) == total
+    assert all(r["raw_lines"] == r["silver_lines"] <= r["gold_lines"] for r in months)
