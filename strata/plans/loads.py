@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import schemas
+from strata.operators.erasure import without_erased
 from strata.operators.rows import with_load_time
 from strata.plans import gold, silver
 from strata.sources.csv import read_csv
@@ -36,6 +37,7 @@ from strata.sources.warehouse import (
 )
 
 POINTER_VIEW = "current_build"
+ERASURES = "erased_customers"  # a bronze table, if customers were ever erased
 BUILD_COLUMN = "build_id"
 
 
@@ -86,6 +88,11 @@ def run_tables(layer: str, writes: Sequence[tuple[str, Callable[[], WriteResult]
     return [r for r in results if r is not None]
 
 
+def erasure_list(wh: Warehouse) -> DataFrame | None:
+    """The customers that loads leave out, or None if none were ever erased."""
+    return wh.table("bronze", ERASURES) if wh.exists("bronze", ERASURES) else None
+
+
 # -- bronze --------------------------------------------------------------------------
 
 def load_bronze(wh: Warehouse, source_dir: str,
@@ -100,6 +107,7 @@ def load_bronze(wh: Warehouse, source_dir: str,
     line feeds in the files of the `multiline` tables, each of which one task reads.
     """
     spark = wh.spark
+    erased = erasure_list(wh)
     writes = []
     for table, file_name in manifest.items():
         path = f"{source_dir.rstrip('/')}/{file_name}"
@@ -107,6 +115,8 @@ def load_bronze(wh: Warehouse, source_dir: str,
 
         def write(table=table, path=path, schema=schema):
             df = read_csv(spark, path, schema, quoted=quoted, multiline=table in multiline)
+            if erased is not None:
+                df = without_erased(df, table, erased)
             return wh.replace("bronze", table, df, schema)
 
         writes.append((table, write))
@@ -148,10 +158,13 @@ def load_silver(wh: Warehouse, bronze: Mapping[str, DataFrame] | None = None,
         raise ValueError(f"on_error must be 'raise' or 'continue', not {on_error!r}")
     at = at or run_time()
     as_of = as_of or wh.spark.sql("SELECT current_date()").first()[0]
+    erased = erasure_list(wh)
     writes = []
     for table in tables:
         def write(table=table, transform=SILVER_TRANSFORMS[table]):
             raw = bronze[table] if bronze is not None else wh.table("bronze", table)
+            if erased is not None:
+                raw = without_erased(raw, table, erased)
             df = with_load_time(transform(raw, as_of), at)
             return wh.replace("silver", table, df, schemas.silver_schema(table))
 
@@ -221,6 +234,7 @@ def build_gold(wh: Warehouse, silver_tables: Mapping[str, DataFrame] | None = No
 
         def write() -> WriteResult:
             path = gold_build_path(wh, relation, build_id)
+            wh.written.add(path)
             rows = write_counted(conform(build(), schemas.gold_schema(relation)), path)
             return WriteResult("gold", relation, "ok", rows, time.monotonic() - started, None, path)
 
@@ -301,6 +315,17 @@ def stored_gold(wh: Warehouse, build_id: str) -> dict[str, DataFrame]:
             for rel in schemas.GOLD_RELATIONS}
 
 
+def drop_other_builds(wh: Warehouse, build_id: str) -> None:
+    """Drop every stored gold build but one from the catalog."""
+    for rel in schemas.GOLD_RELATIONS:
+        table = f"{_gold_data(wh)}.{rel}"
+        for r in wh.spark.sql(f"SHOW PARTITIONS {table}").collect():
+            other = r[0].split("=", 1)[1]
+            if other != build_id:
+                wh.spark.sql(f"ALTER TABLE {table} DROP PARTITION ({BUILD_COLUMN} = {sql_string(other)})")
+        wh.spark.catalog.refreshTable(table)
+
+
 def gold_build_history(wh: Warehouse) -> DataFrame:
     """One row per stored gold build, oldest first by build_number: its id, the rows of each
     relation, and whether the published views read it."""

@@ -70,6 +70,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespaces = dict(namespaces or {layer: layer for layer in schemas.LAYERS})
+        self.written: set[str] = set()  # the data folders that this object wrote
 
     # -- names and locations -------------------------------------------------
     def name(self, layer: str, table: str) -> str:
@@ -149,6 +150,7 @@ class Warehouse:
         else:
             target = schema if schema is not None else df.schema
         path = self.version_path(layer, table, new_version_id())
+        self.written.add(path)
         rows = write_counted(conform(df, target), path)
         if exists:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(path)}")
@@ -165,6 +167,43 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {self.name(layer, table)} USING parquet "
                        f"LOCATION {sql_string(path)}")
 
+    def remove_old_versions(self) -> list[str]:
+        """Delete the data folders that no table or gold build in the catalog reads any more.
+
+        Only folders that this object wrote are deleted; those of other processes are returned.
+        """
+        jvm, spark = self.spark._jvm, self.spark
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+        def plain(path: str) -> str:
+            return jvm.org.apache.hadoop.fs.Path(path).toUri().getPath()
+
+        used = set()
+        for ns in {*self.namespaces.values(), f"{self.namespaces['gold']}_data"}:
+            if not spark.catalog.databaseExists(ns):
+                continue
+            for table in spark.catalog.listTables(ns):
+                if table.isTemporary or table.tableType == "VIEW":
+                    continue
+                details = spark.sql(f"DESCRIBE FORMATTED {ns}.{table.name}").where("col_name = 'Location'").first()
+                used.add(plain(details["data_type"]))
+                if ns.endswith("_data"):
+                    used |= {f"{plain(details['data_type'])}/{r[0]}" for r in
+                             spark.sql(f"SHOW PARTITIONS {ns}.{table.name}").collect()}
+        written = {plain(p): p for p in self.written}
+        left = []
+        for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.root}/*/*/*=*")) or []:
+            path = plain(status.getPath().toString())
+            if path in used:
+                continue
+            if path in written:
+                fs.delete(status.getPath(), True)
+                self.written.discard(written[path])
+            else:
+                left.append(status.getPath().toString())
+        return left
+
     # -- views ---------------------------------------------------------------
     def publish(self, layer: str, view: str, select_sql: str) -> None:
         """Create or replace a catalog view readable from every session of the catalog."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from strata import schemas
+from strata.operators.erasure import without_erased
 from strata.plans import loads
 from strata.sources.warehouse import Warehouse, WriteResult
 from strata.streaming.customers import read_silver_customers, start_customer_records
@@ -38,6 +39,9 @@ class StreamedSilver:
         """All six silver tables, as a gold build reads them."""
         streamed = {"crm_sales_details": read_silver_sales(self.wh.spark, f"{self.folder}/sales"),
                     "crm_cust_info": read_silver_customers(self.wh.spark, f"{self.folder}/customers")}
+        erased = loads.erasure_list(self.wh)
+        if erased is not None:
+            streamed = {t: without_erased(df, t, erased) for t, df in streamed.items()}
         return {t: streamed[t] if t in streamed else self.wh.table("silver", t) for t in schemas.TABLES}
 
     def refresh_gold(self) -> tuple[str, list[WriteResult]]:
