@@ -19,14 +19,24 @@ from pyspark.sql import functions as F
 from strata.llm.hashing import SubstringHashes, pieces, utf8
 
 END_ID = 0
-SLOT_BITS = 20  # slots for remembered words
-REMEMBERED_IDS = 16_000_000
+SLOT_BITS = 21  # slots for remembered words
+REMEMBERED_IDS = 12_000_000
 # What a byte surely is.  Some characters that begin with C2, E1, E2 or E3 are white.
-_BLACK, _SPACE, _ASCII_BLACK, _FEED, _LETTER, _POINT = 1, 2, 4, 8, 16, 32
+_BLACK, _SPACE, _ASCII_BLACK, _FEED, _LETTER, _POINT, _WORD = 1, 2, 4, 8, 16, 32, 64
 _KINDS = bytes(
     _BLACK * (b not in (*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3)) + _SPACE * (b == 32)
     + _ASCII_BLACK * (32 < b < 128) + _FEED * (b == 10) + _LETTER * (65 <= b & ~32 <= 90 and b < 128)
-    + _POINT * (b in b"!\"(),-./:;?") for b in range(256))
+    + _POINT * (b in b"!\"(),-./:;?")
+    # Stretches of these bytes alone are letters: A-Z, a-z and all from U+00C0 to U+00FF but two signs.
+    + _WORD * (65 <= b & ~32 <= 90 and b < 128 or b == 0xC3 or 0x80 <= b < 0xC0 and b not in (0x97, 0xB7))
+    for b in range(256))
+# The character that stands for each byte in a byte-level vocabulary: itself if it is printable,
+# else the next one from U+0100 on.  A line feed stays, to divide words.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARACTERS = np.zeros(256, dtype="<u4")
+_BYTE_CHARACTERS[_PRINTABLE] = _PRINTABLE
+_BYTE_CHARACTERS[_BYTE_CHARACTERS == 0] = 256 + np.arange(256 - len(_PRINTABLE))
+_BYTE_CHARACTERS[10] = 10
 SCHEMA = "shard int, doc_id long, shard_start long, n_tokens long, token_ids array<int>"
 WRITE_OPTIONS = {
     "compression": "zstd",
@@ -79,7 +89,7 @@ class WordEncoder:
         self._hashes = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
         self._starts = np.zeros(1 << SLOT_BITS, dtype=np.int64)
         self._counts = np.zeros(1 << SLOT_BITS, dtype=np.int64)
-        self._ids, self._used = np.zeros(0, dtype=np.uint32), 0
+        self._ids, self._used = np.zeros(REMEMBERED_IDS, dtype=np.uint32), 0
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype=np.uint32)
@@ -89,7 +99,7 @@ class WordEncoder:
         """Append ids to those remembered; returns where they start."""
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._ids):
-            self._ids = np.concatenate([self._ids[:start], np.zeros(self._used, dtype=np.uint32)])
+            self._ids = np.concatenate([self._ids[:start], np.zeros(self._used, dtype=np.uint32)])  # doubles it
         self._ids[start:self._used] = ids
         return start
 
@@ -103,19 +113,20 @@ class WordEncoder:
         """
         at, counts = np.zeros(len(starts), dtype=np.int64), np.zeros(len(starts), dtype=np.int64)
 
-        def lines(part: np.ndarray) -> str:
+        def lines(part: np.ndarray) -> np.ndarray:
             before = np.cumsum(lengths[part]) - lengths[part]
-            return np.insert(_gather(raw, starts[part], lengths[part]), before, 10).tobytes().decode()
+            return np.insert(_gather(raw, starts[part], lengths[part]), before, 10)
 
         words = np.flatnonzero(letters)
-        tokens = list(map(self._tokenizer.model.tokenize, lines(words).replace(" ", "\u0120").split("\n")[1:]))
+        characters = _BYTE_CHARACTERS[lines(words)].tobytes().decode("utf-32-le")
+        tokens = list(map(self._tokenizer.model.tokenize, characters.split("\n")[1:]))
         counts[words] = list(map(len, tokens))
         at[words] = self._keep(np.array([t.id for word in tokens for t in word], dtype=np.uint32))
         at[words] += np.cumsum(counts[words]) - counts[words]
         words = np.flatnonzero(joined)
         for first in range(0, len(words), 20_000):
             part = words[first:first + 20_000]
-            ids = self._encode([lines(part)])[0]
+            ids = self._encode([lines(part).tobytes().decode()])[0]
             ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(lengths[part] + 1)) + 1
             counts[part] = np.diff(ends, prepend=0) - 1
             at[part] = self._keep(ids) + ends - counts[part]
@@ -128,7 +139,7 @@ class WordEncoder:
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the number of ids of each."""
         raw, bounds = utf8(column)
-        if self._used > REMEMBERED_IDS:
+        if self._used > REMEMBERED_IDS * 3 // 4:
             self._used = 0
             self._counts[:] = 0
         kinds = np.frombuffer(raw.tobytes().translate(_KINDS), dtype=np.uint8)
@@ -147,15 +158,6 @@ class WordEncoder:
         edge[bounds] = True
         edges = np.flatnonzero(edge)
         starts, lengths = edges[:-1], np.diff(edges)
-        spaced = raw[starts] == 32
-
-        def wholly(kind: int) -> np.ndarray:
-            """Stretches of this kind of bytes, after a space that may stand first."""
-            others = np.concatenate([[0], np.cumsum(kinds & kind == 0)])
-            return (others[edges[1:]] - others[starts] == spaced) & (lengths > spaced)
-
-        black, letters = wholly(_BLACK), wholly(_LETTER)
-        black[np.searchsorted(starts, bounds[np.array(whole, dtype=np.int64)])] = False
         hashes = SubstringHashes(raw)(starts, edges[1:])
         slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         at, counts = self._starts[slots], self._counts[slots]
@@ -163,14 +165,19 @@ class WordEncoder:
         if len(new):
             _, sample, same = np.unique(hashes[new], return_index=True, return_inverse=True)
             sample = new[sample]
-            new_at, new_counts = self._learn(
-                raw, starts[sample], lengths[sample], (black & ~letters)[sample], letters[sample])
+            spaced = raw[starts[sample]] == 32
+            inner = np.maximum(lengths[sample] - spaced, 1)
+            every = np.bitwise_and.reduceat(_gather(kinds, starts[sample] + (lengths[sample] - inner), inner),
+                                            np.cumsum(inner) - inner)
+            uncut = np.isin(starts[sample], bounds[np.array(whole, dtype=np.int64)])
+            letters = every & _WORD > 0
+            new_at, new_counts = self._learn(raw, starts[sample], lengths[sample],
+                                             (every & _BLACK > 0) & ~letters & ~uncut, letters)
             at[new], counts[new] = new_at[same], new_counts[same]
             self._hashes[slots[new]] = hashes[new]
             self._starts[slots[new]], self._counts[slots[new]] = at[new], counts[new]
-        owner = np.searchsorted(bounds, starts, side="right") - 1
-        totals = np.zeros(len(column), dtype=np.int64)
-        np.add.at(totals, owner, counts)
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        totals = np.diff(ends[np.searchsorted(starts, bounds)])
         return _gather(self._ids, at, counts), totals
 
 

@@ -166,7 +166,7 @@ def test_words_have_the_ids_of_whole_texts():
     parts = [" "] * 30 + ["\u00a0", " \u00a0"] * 10 + ["\n", "\0", "x", "y's", "'s", "12", "...", "\u00e9", "\u4e2d"] * 3 + white
     special = ["a<|endoftext|>b", "a   <|endoftext|> b c", "<|endoftext|>", " <|endoftext|><|endoftext|> ", "x<|endoftext|"]
     texts = ["x \u00a0 \u00a0 y", "", " ", " \u00a0", *special] + ["".join(rng.choices(parts, k=30)) for _ in range(3000)]
-    parts = ["word", "It", "n't", "'", "s", ".", ",", "\n", "\n", " ", " ", "\u00a0", "(", '"', "-", "7", "\u00e9", "\r", "\t"]
+    parts = ["word", "It", "n't", "'", "s", ".", ",", "\n", "\n", " ", " ", "\u00a0", "(", '"', "-", "7", "\u00e9", "\r", "\t", "\u00d7", "\u00f7", "\u2026", "\u201d", "\u00c0", "\u00ff", "\u00ad", "\u0301"]
     texts += ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(6000)]
     for first in range(0, len(texts), 100):
         some = texts[first:first + 100]
