@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from strata.llm.hashing import SubstringHashes, pieces, utf8
 
 END_ID = 0
 SLOT_BITS = 21  # slots for remembered words
-REMEMBERED_IDS = 12_000_000
+REMEMBERED_IDS = 8_000_000
 # What a byte surely is.  Some characters that begin with C2, E1, E2 or E3 are white.
 _BLACK, _SPACE, _ASCII_BLACK, _FEED, _LETTER, _POINT, _WORD = 1, 2, 4, 8, 16, 32, 64
 _KINDS = bytes(
@@ -87,8 +88,8 @@ class WordEncoder:
         self._token_bytes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(size)])
         self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._hashes = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
-        self._starts = np.zeros(1 << SLOT_BITS, dtype=np.int64)
-        self._counts = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+        self._starts = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+        self._counts = np.zeros(1 << SLOT_BITS, dtype=np.int32)
         self._ids, self._used = np.zeros(REMEMBERED_IDS, dtype=np.uint32), 0
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -118,11 +119,13 @@ class WordEncoder:
             return np.insert(_gather(raw, starts[part], lengths[part]), before, 10)
 
         words = np.flatnonzero(letters)
-        characters = _BYTE_CHARACTERS[lines(words)].tobytes().decode("utf-32-le")
-        tokens = list(map(self._tokenizer.model.tokenize, characters.split("\n")[1:]))
-        counts[words] = list(map(len, tokens))
-        at[words] = self._keep(np.array([t.id for word in tokens for t in word], dtype=np.uint32))
-        at[words] += np.cumsum(counts[words]) - counts[words]
+        for first in range(0, len(words), 5_000):
+            part = words[first:first + 5_000]
+            characters = _BYTE_CHARACTERS[lines(part)].tobytes().decode("utf-32-le")
+            ids = [[t.id for t in self._tokenizer.model.tokenize(word)] for word in characters.split("\n")[1:]]
+            counts[part] = list(map(len, ids))
+            at[part] = self._keep(np.array(list(chain.from_iterable(ids)), dtype=np.uint32))
+            at[part] += np.cumsum(counts[part]) - counts[part]
         words = np.flatnonzero(joined)
         for first in range(0, len(words), 20_000):
             part = words[first:first + 20_000]
@@ -160,7 +163,7 @@ class WordEncoder:
         starts, lengths = edges[:-1], np.diff(edges)
         hashes = SubstringHashes(raw)(starts, edges[1:])
         slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        at, counts = self._starts[slots], self._counts[slots]
+        at, counts = self._starts[slots].astype(np.int64), self._counts[slots].astype(np.int64)
         new = np.flatnonzero((self._hashes[slots] != hashes) | (counts == 0))
         if len(new):
             _, sample, same = np.unique(hashes[new], return_index=True, return_inverse=True)
