@@ -639,6 +639,22 @@ SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS
        1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS monetary_score
 FROM buyers""")
 
+ACTIVE_CUSTOMERS_BY_DAY_SQL = _with(SILVER_SALES_CTE, """,
+orders AS (SELECT DISTINCT sls_cust_id AS c, sls_order_dt AS d FROM silver_sales
+           WHERE sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL),
+active AS (SELECT DISTINCT c, d + CAST(i AS INTEGER) AS day FROM orders, range(0, 90) r(i)),
+firsts AS (SELECT c, min(d) AS day FROM orders GROUP BY c),
+calendar AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day FROM orders),
+came AS (SELECT a.day, count(*) AS n FROM active a LEFT JOIN active b ON a.c = b.c AND b.day = a.day - 1
+         WHERE b.c IS NULL GROUP BY a.day),
+went AS (SELECT b.day + 1 AS day, count(*) AS n FROM active b LEFT JOIN active a ON a.c = b.c AND a.day = b.day + 1
+         WHERE a.c IS NULL GROUP BY b.day),
+here AS (SELECT day, count(*) AS n FROM active GROUP BY day),
+new AS (SELECT day, count(*) AS n FROM firsts GROUP BY day)
+SELECT day, coalesce(here.n, 0) AS active, coalesce(new.n, 0) AS first_time,
+       coalesce(came.n, 0) - coalesce(new.n, 0) AS returned, coalesce(went.n, 0) AS lapsed
+FROM calendar LEFT JOIN here USING (day) LEFT JOIN new USING (day) LEFT JOIN came USING (day) LEFT JOIN went USING (day)""")
+
 RECONCILE_LAYERS_SQL = _with(STAR_CTES, f""",
 raw AS (SELECT CAST(date_trunc('month', {_int_date('sls_order_dt')}) AS DATE) AS m, count(*) AS n, sum(sls_sales) AS a
         FROM crm_sales_details GROUP BY 1),

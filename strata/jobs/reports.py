@@ -82,3 +82,7 @@ def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     b = BronzeFiles(spark, folder)
     return customers.customer_rfm_scores(silver.sales(b.table("crm_sales_details")),
                                          silver.customers(b.table("crm_cust_info")))
+
+
+def active_customers_by_day(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    return customers.active_customers_by_day(silver.sales(BronzeFiles(spark, folder).table("crm_sales_details")), days)

@@ -60,3 +60,31 @@ def customer_rfm_scores(sales: DataFrame, customers: DataFrame) -> DataFrame:
             F.col("value").alias(column), (F.floor(5 * F.col("smaller") / F.col("total")) + 1).cast("bigint").alias(score))
         values = values.join(rank, column)
     return values.select("customer_id", "last_order", "orders", "revenue", *columns.values())
+
+
+def active_customers_by_day(sales: DataFrame, days: int = 90) -> DataFrame:
+    """Active, first-time, returned and lapsed customers of every day from the first order to the last.
+
+    sales: silver sales.  An order keeps its customer active on its day and the `days` - 1 days after.
+    A customer's orders are cut to one per day, then to the stretches over which they stay active;
+    only the starts and ends of these are counted per day, and the calendar sums them up.
+    """
+    orders = sales.where("sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL").select(
+        F.col("sls_cust_id").alias("customer"), F.col("sls_order_dt").alias("day")).distinct()
+    in_order = Window.partitionBy("customer").orderBy("day")
+    gaps = orders.select("customer", "day", F.lag("day").over(in_order).alias("before"),
+                         F.lead("day").over(in_order).alias("following"))
+    first = F.col("before").isNull()
+    returns = F.date_diff("day", "before") > days
+    ends = F.col("following").isNull() | (F.date_diff("following", "day") > days)
+    counts = ("first_time", "returned", "lapsed")
+    events = F.array(
+        F.struct("day", *[c.cast("bigint").alias(n) for n, c in zip(counts, (first, F.coalesce(returns, F.lit(False)), F.lit(0)))]),
+        F.struct(F.date_add("day", days).alias("day"), *[c.cast("bigint").alias(n) for n, c in zip(counts, (F.lit(0), F.lit(0), ends))]))
+    daily = gaps.select(F.inline(events)).groupBy("day").agg(*[F.sum(c).alias(c) for c in counts])
+    calendar = orders.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a IS NOT NULL").select(
+        F.explode(F.sequence("a", "b")).alias("day"))
+    filled = calendar.join(daily, "day", "left").select("day", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per day
+    change = F.col("first_time") + F.col("returned") - F.col("lapsed")
+    return filled.select("day", F.sum(change).over(so_far).alias("active"), *counts)

@@ -210,3 +210,30 @@ def test_reconciled_columns_add_up_to_their_tables(spark, wh, data_dir):
         assert sum(r[f"{layer}_lines"] for r in months) == lines
         assert sum(r[f"{layer}_amount"] or 0 for r in months) == total
     assert all(r["raw_lines"] == r["silver_lines"] <= r["gold_lines"] for r in months)
+
+
+def test_bad_lines_are_set_aside(wh, scratch):
+    from strata.plans.quarantine import load_with_quarantine
+
+    source = f"{scratch}/faulty-{uuid.uuid4().hex[:8]}"
+    os.makedirs(source)
+    with open(f"{source}/sales.csv", "w", newline="") as f:
+        f.write(",".join(schemas.bronze_schema("crm_sales_details").names) + "\n"
+                'SO1,"P\r1 ,7,20240101,,20240109,10,1,10\n'
+                "SO2,P2,7,20240101,,20240109,10,n/a,10\n"
+                "SO3,P3,7,20240101,,20240109,10,1\n"
+                "SO4,P,4,7,20240101,,20240109,10,1,10\n"
+                "SO5,P5,99999999999999999999,,,,,,\n"
+                ",,,,,,,,\n,,,,,,,,\n")
+    with open(f"{source}/people.csv", "w", newline="") as f:
+        f.write("cid,bdate,gen\nCS1,2024-02-30,F\nCS2,2024-2-3,F\nCS3,2024-02-03,\n")
+    for _ in range(2):  # a rerun doubles nothing
+        results = load_with_quarantine(wh, source, {"crm_sales_details": "sales.csv", "erp_cust_az12": "people.csv"})
+        assert [r.status for r in results] == ["ok"] * 3
+    sales = sorted(wh.table("bronze", "crm_sales_details").collect(), key=str)
+    assert tuple(sales[0])[:5] == ("SO1", '"P\r1 ', 7, 20240101, None) and len(sales) == 3
+    assert [r["cid"] for r in wh.table("bronze", "erp_cust_az12").collect()] == ["CS3"]
+    bad = Counter((r["table_name"], r["line"][:3], r["reason"]) for r in wh.table("bronze", "quarantine").collect())
+    assert bad == Counter({("crm_sales_details", "SO2", "type"): 1, ("crm_sales_details", "SO3", "fields"): 1,
+                           ("crm_sales_details", "SO4", "fields"): 1, ("crm_sales_details", "SO5", "type"): 1,
+                           ("erp_cust_az12", "CS1", "type"): 1, ("erp_cust_az12", "CS2", "type"): 1})
