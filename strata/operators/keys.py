@@ -24,13 +24,12 @@ positions, and the write commits exactly one attempt per partition.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_dir
+from strata.session import write_once
 
 _M = "__strata_copies"
 _C = "__strata_chunk"
@@ -63,7 +62,6 @@ def with_surrogate_key(df: DataFrame, order: Sequence[Column | str], name: str,
     rows, counting rows per partition); the returned DataFrame reads the written
     rows with no shuffle.
     """
-    spark = df.sparkSession
     cols = df.columns
     order_cols = _order_columns(order)
     named = {o for o in order if isinstance(o, str)}
@@ -87,9 +85,7 @@ def with_surrogate_key(df: DataFrame, order: Sequence[Column | str], name: str,
               .withColumn(_P, part)
               .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(part, _POSITION_BITS))
               .select(*cols, _P, _POS))
-    path = f"{checkpoint_dir(spark)}/surrogate-keys/{uuid.uuid4().hex}"
-    tagged.write.mode("errorifexists").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = write_once(tagged, "surrogate-keys")
 
     counts = stored.groupBy(_P).agg(F.count(F.lit(1)).alias(_N)).collect()
     per_part = {int(r[_P]): int(r[_N]) for r in counts}

@@ -26,6 +26,7 @@ from strata import schemas
 from strata.operators.erasure import without_erased
 from strata.operators.rows import with_load_time
 from strata.plans import gold, silver
+from strata.session import release
 from strata.sources.csv import read_csv
 from strata.sources.warehouse import (
     Warehouse,
@@ -235,7 +236,9 @@ def build_gold(wh: Warehouse, silver_tables: Mapping[str, DataFrame] | None = No
         def write() -> WriteResult:
             path = gold_build_path(wh, relation, build_id)
             wh.written.add(path)
-            rows = write_counted(conform(build(), schemas.gold_schema(relation)), path)
+            built = build()
+            rows = write_counted(conform(built, schemas.gold_schema(relation)), path)
+            release(built)  # the numbered copy of a dimension
             return WriteResult("gold", relation, "ok", rows, time.monotonic() - started, None, path)
 
         return _attempt("gold", relation, write)

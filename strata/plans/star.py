@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup_key
 from strata.plans import gold, silver
+from strata.session import write_once
 
 
 @dataclass
@@ -77,7 +78,9 @@ def build_customer_star(bronze: dict[str, DataFrame], as_of=None) -> Star:
     star = build_report_star(bronze, as_of)
     s = star.silver
     star.dim_customers = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    star.fact_sales = gold.fact_sales(s["crm_sales_details"], star.dim_products, star.dim_customers)
+    # The fact only needs to know how often a product number occurs.
+    numbers = write_once(star.dim_products.select("product_number", "product_key"), "product-numbers")
+    star.fact_sales = gold.fact_sales(s["crm_sales_details"], numbers, star.dim_customers)
     return star
 
 

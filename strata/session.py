@@ -60,8 +60,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
+_written: set[str] = set()  # folders that write_once wrote in this process and nobody released
+
+
 def write_once(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to a new folder under the checkpoint folder; returns what reads the written rows."""
     path = f"{checkpoint_dir(df.sparkSession)}/{name}/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _written.add(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release(df: DataFrame) -> None:
+    """Delete the folders of `write_once` that `df` reads, once nothing needs its rows any more."""
+    spark = df.sparkSession
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    folders = {new_path(f).getParent().toUri().getPath() for f in df.inputFiles()}
+    for path in [p for p in _written if new_path(p).toUri().getPath() in folders]:
+        new_path(path).getFileSystem(spark._jsc.hadoopConfiguration()).delete(new_path(path), True)
+        _written.discard(path)
