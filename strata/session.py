@@ -76,6 +76,6 @@ def release(df: DataFrame) -> None:
     spark = df.sparkSession
     new_path = spark._jvm.org.apache.hadoop.fs.Path
     folders = {new_path(f).getParent().toUri().getPath() for f in df.inputFiles()}
-    for path in [p for p in _written if new_path(p).toUri().getPath() in folders]:
+    for path in [p for p in list(_written) if new_path(p).toUri().getPath() in folders]:
         new_path(path).getFileSystem(spark._jsc.hadoopConfiguration()).delete(new_path(path), True)
         _written.discard(path)
