@@ -211,7 +211,7 @@ def quality_report(bronze: dict[str, DataFrame], star: Star, as_of=None) -> Data
 def customer_country_conflicts(locations: DataFrame) -> DataFrame:
     """Silver location ids that carry more than one distinct country: one row per
     (cid, cntry) of such ids, with the rows of that pair and the id's number of
-    distinct countries.
+    distinct countries.  A blank country is the value n/a and counts as one of them.
 
     Pairs are counted first (partial aggregation), so an id with very many rows
     shrinks to one row per country before any shuffle, and nothing is collected
