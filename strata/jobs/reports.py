@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import customers, products, reports, silver
+from strata.plans import customers, demand, products, reports, silver
 from strata.plans.star import Star, build_customer_star, build_report_star
 from strata.sources.tables import BronzeFiles
 
@@ -86,3 +88,7 @@ def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def active_customers_by_day(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
     return customers.active_customers_by_day(silver.sales(BronzeFiles(spark, folder).table("crm_sales_details")), days)
+
+
+def forecast_product_demand(spark: SparkSession, folder: str, start: dt.date = dt.date(2025, 7, 1), months: int = 12) -> DataFrame:
+    return demand.forecast_product_demand(silver.sales(BronzeFiles(spark, folder).table("crm_sales_details")), start, months)

@@ -216,6 +216,32 @@ class GoldBuildError(RuntimeError):
         super().__init__(f"gold build of {failed.table} failed: {failed.error}")
 
 
+def store_relation(wh: Warehouse, build_id: str, relation: str, build: Callable[[], DataFrame]) -> WriteResult:
+    """Write one relation of a gold build, which the catalog doesn't know yet."""
+    started = time.monotonic()
+
+    def write() -> WriteResult:
+        path = gold_build_path(wh, relation, build_id)
+        wh.written.add(path)
+        built = build()
+        rows = write_counted(conform(built, schemas.gold_schema(relation)), path)
+        release(built)  # the numbered copy of a dimension
+        return WriteResult("gold", relation, "ok", rows, time.monotonic() - started, None, path)
+
+    return _attempt("gold", relation, write)
+
+
+def add_build(wh: Warehouse, build_id: str, results: list[WriteResult]) -> None:
+    """Make a stored build known to the catalog, or raise a GoldBuildError if a relation failed."""
+    if any(r.status == "failed" for r in results):
+        raise GoldBuildError(results)
+    for r in results:
+        # A build becomes visible to the catalog only after its write committed.
+        wh.spark.sql(f"ALTER TABLE {_gold_data(wh)}.{r.table} ADD IF NOT EXISTS PARTITION "
+                     f"({BUILD_COLUMN} = {sql_string(build_id)}) LOCATION {sql_string(r.location)}")
+        wh.spark.catalog.refreshTable(f"{_gold_data(wh)}.{r.table}")
+
+
 def build_gold(wh: Warehouse, silver_tables: Mapping[str, DataFrame] | None = None,
                build_id: str | None = None) -> tuple[str, list[WriteResult]]:
     """Write one consistent gold build (dimensions first, then the fact keyed by the
@@ -231,17 +257,7 @@ def build_gold(wh: Warehouse, silver_tables: Mapping[str, DataFrame] | None = No
     _ensure_gold_tables(wh)
 
     def store(relation: str, build: Callable[[], DataFrame]) -> WriteResult:
-        started = time.monotonic()
-
-        def write() -> WriteResult:
-            path = gold_build_path(wh, relation, build_id)
-            wh.written.add(path)
-            built = build()
-            rows = write_counted(conform(built, schemas.gold_schema(relation)), path)
-            release(built)  # the numbered copy of a dimension
-            return WriteResult("gold", relation, "ok", rows, time.monotonic() - started, None, path)
-
-        return _attempt("gold", relation, write)
+        return store_relation(wh, build_id, relation, build)
 
     def stored(relation: str) -> DataFrame:
         return spark.read.schema(schemas.gold_schema(relation)).parquet(
@@ -258,13 +274,7 @@ def build_gold(wh: Warehouse, silver_tables: Mapping[str, DataFrame] | None = No
             s["crm_sales_details"], stored("dim_products"), stored("dim_customers"))))
     else:
         results.append(WriteResult("gold", "fact_sales", "skipped"))
-    if any(r.status == "failed" for r in results):
-        raise GoldBuildError(results)
-    for r in results:
-        # A build becomes visible to the catalog only after its write committed.
-        spark.sql(f"ALTER TABLE {_gold_data(wh)}.{r.table} ADD IF NOT EXISTS PARTITION "
-                  f"({BUILD_COLUMN} = {sql_string(build_id)}) LOCATION {sql_string(r.location)}")
-        spark.catalog.refreshTable(f"{_gold_data(wh)}.{r.table}")
+    add_build(wh, build_id, results)
     return build_id, results
 
 
