@@ -3,8 +3,9 @@
 Every vector is keyed by its nearest pivot and its distance from it, and stored in blocks of that
 order: each block is an annulus around a pivot.  A query first searches the annuli of its own
 pivot, which gives it a k-th best score.  By the triangle inequality, a vector of another annulus
-is at least as far from the query as their distances from the pivot differ; annuli whose best
-possible score is below the k-th best are never scored.
+is at least as far from the query as their distances from the pivot differ, which bounds its score.
+The other annuli are expanded from the highest bound down.  Each may raise the k-th best score, and
+the search stops as soon as no bound left reaches it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ from strata.llm.stored import store
 
 PIVOTS = 32
 BLOCK_ROWS = 1024
-SHARDS = 12
+SHARDS = 12  # parts of the index that are searched side by side, at least
+PART_BYTES = 32 << 20  # vectors of the index, and of the queries, that one task holds
+_FOUND = ["query_id", "vec_id", "score"]
 _BLOCK = "pivot int, low double, high double, norm double, ids binary, vectors binary"
 
 
@@ -47,6 +51,8 @@ def _keyed(pivots: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         for batch in batches:
             if not batch.num_rows:
                 continue
+            if set(pc.list_value_length(batch.column("vector")).to_pylist()) != {pivots.shape[1]}:
+                raise ValueError("vectors differ in length")
             x = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
             distance = _distances(x, pivots)
             nearest = distance.argmin(axis=1)
@@ -78,31 +84,79 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["pivot", "low", "high", "norm", "ids", "vectors"])
 
 
-def _search(pivots: np.ndarray, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Score joined rows: a block of queries (with their floors) and a block of the index."""
+def _k_best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the k highest scores, ties to smaller ids."""
+    return np.lexsort((ids, -scores))[:k]
+
+
+def _found(query_ids: list[np.ndarray], ids: list[np.ndarray], scores: list[np.ndarray]) -> list[pa.Array]:
+    return [pa.array(np.concatenate([np.zeros(0, np.int64), *part])) for part in (query_ids, ids, scores)]
+
+
+def _score_pairs(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The k best of each annulus for each query, for rows of a query block and an annulus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros((0, 3), dtype=np.int64)]
-            for row in range(batch.num_rows):
-                get = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
-                q_ids, ids = (np.frombuffer(get[c], dtype="<i8") for c in ("q_ids", "ids"))
-                q = _matrix(get["q_vectors"], len(q_ids))
-                floors = dict(get["floors"] or [])
-                floor = np.array([floors.get(i, -(2**63)) for i in q_ids.tolist()], dtype=np.float64)
-                away = _distances(q, pivots[get["pivot"]:get["pivot"] + 1])[:, 0]
-                gap = np.maximum(np.maximum(get["low"] - away, away - get["high"]), 0) * (1 - 1e-9)
-                best = ((q.astype(np.float64) ** 2).sum(axis=1) + get["norm"] - gap**2) / 2
-                live = np.flatnonzero(best * (1 + 1e-9 * np.sign(best)) + 1 >= floor)
+            found = [], [], []
+            for row in batch.select(["q_ids", "q_vectors", "ids", "vectors"]).to_pylist():
+                q_ids, ids = (np.frombuffer(row[c], dtype="<i8") for c in ("q_ids", "ids"))
+                scores = _products(_matrix(row["q_vectors"], len(q_ids)), _matrix(row["vectors"], len(ids)))
+                for query_id, line in zip(q_ids, scores):
+                    others = np.flatnonzero(ids != query_id)
+                    best = others[_k_best(ids[others], line[others], k)]
+                    for part, values in zip(found, (np.full(len(best), query_id), ids[best], line[best])):
+                        part.append(values)
+            yield pa.RecordBatch.from_arrays(_found(*found), _FOUND)
+
+    return run
+
+
+def _bounds(q: np.ndarray, pivots: np.ndarray, annuli: pa.Table) -> np.ndarray:
+    """The highest score that each query (rows) can have with a vector of each annulus (columns)."""
+    pivot, low, high, norm = (annuli.column(c).to_numpy() for c in ("pivot", "low", "high", "norm"))
+    away = _distances(q, pivots)[:, pivot]
+    gap = np.maximum(np.maximum(low - away, away - high), 0) * (1 - 1e-9)
+    best = ((q.astype(np.float64) ** 2).sum(axis=1)[:, None] + norm - gap**2) / 2
+    return best + 1e-9 * np.abs(best) + 1  # never below the exact bound
+
+
+def _expand(pivots: np.ndarray, k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Search a part of the index for a part of the queries, leaving out the queries' own pivots."""
+    def run(annuli: pa.Table, asked: pa.Table) -> pa.Table:
+        found = [], [], []
+        blocks = [(np.frombuffer(i, dtype="<i8"), v) for i, v in zip(
+            annuli.column("ids").to_pylist(), annuli.column("vectors").to_pylist())]
+        for row in asked.to_pylist() if blocks else []:
+            q_ids = np.frombuffer(row["q_ids"], dtype="<i8")
+            q = _matrix(row["q_vectors"], len(q_ids))
+            known = {f["query_id"]: f["floor"] for f in row["floors"] or []}
+            floor = np.array([known.get(i, np.iinfo(np.int64).min) for i in q_ids.tolist()], dtype=np.int64)
+            bound = _bounds(q, pivots, annuli)
+            bound[:, annuli.column("pivot").to_numpy() == row["q_pivot"]] = -np.inf
+            order = np.argsort(-bound.max(axis=0), kind="stable")
+            # What each query can still reach from a step on.
+            left = np.maximum.accumulate(bound[:, order[::-1]], axis=1)[:, ::-1]
+            best = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in q_ids]
+            for step, annulus in enumerate(order):
+                if not ((left[:, step] >= floor) & (left[:, step] > -np.inf)).any():
+                    break
+                live = np.flatnonzero((bound[:, annulus] >= floor) & (bound[:, annulus] > -np.inf))
                 if not len(live):
                     continue
-                scores = _products(q[live], _matrix(get["vectors"], len(ids)))
-                for i, line in zip(live, scores):
+                ids, vectors = blocks[annulus]
+                for i, line in zip(live, _products(q[live], _matrix(vectors, len(ids)))):
                     good = np.flatnonzero((line >= floor[i]) & (ids != q_ids[i]))
-                    if len(good) > k:  # the k best of the block, ties to smaller ids
-                        good = good[np.lexsort((ids[good], -line[good]))[:k]]
-                    found.append(np.stack([np.full(len(good), q_ids[i]), ids[good], line[good]], axis=1))
-            out = np.concatenate(found)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in out.T.copy()], ["query_id", "vec_id", "score"])
+                    if not len(good):
+                        continue
+                    both = np.concatenate([best[i][0], ids[good]]), np.concatenate([best[i][1], line[good]])
+                    top = _k_best(*both, k)
+                    best[i] = both[0][top], both[1][top]
+                    if len(top) == k:
+                        floor[i] = max(floor[i], best[i][1][-1])
+            for query_id, (ids, scores) in zip(q_ids, best):
+                for part, values in zip(found, (np.full(len(ids), query_id), ids, scores)):
+                    part.append(values)
+        return pa.Table.from_arrays(_found(*found), _FOUND)
 
     return run
 
@@ -139,20 +193,29 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     index = packed(vectors)
     asked = packed(queries).select(F.col("pivot").alias("q_pivot"), F.col("ids").alias("q_ids"),
                                    F.col("vectors").alias("q_vectors"))
-    schema, search = "query_id long, vec_id long, score long", _search(pivots, k)
-    no_floors = F.lit(None).cast("array<struct<query_id:bigint,floor:bigint>>").alias("floors")
-    near = index.join(asked, F.col("pivot") == F.col("q_pivot")).select("*", no_floors)
-    near = store(_best(near.mapInArrow(_pairs_of_floors(search), schema), k), "nearest")
+    schema = "query_id long, vec_id long, score long"
+    near = index.join(asked, F.col("pivot") == F.col("q_pivot"))
+    near = store(_best(near.mapInArrow(_score_pairs(k), schema), k), "nearest")
     floors = near.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"), "vec_id")
     # Each block of queries gets the floors of its own queries.
     owners = asked.select("q_ids").mapInArrow(_unpacked, "q_ids binary, query_id long")
     by_block = owners.join(floors, "query_id").groupBy("q_ids").agg(
         F.collect_list(F.struct("query_id", "floor")).alias("floors"))
-    asked = asked.join(by_block, "q_ids", "left").withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))))
-    sharded = index.withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(SHARDS)).cast("int"))
-    far = sharded.join(asked, "shard").where("pivot <> q_pivot").drop("shard")
-    far = far.mapInArrow(_pairs_of_floors(search), schema)
+    asked = asked.join(by_block, "q_ids", "left")
+
+    def parts(blocks: DataFrame, ids: str) -> int:
+        size = blocks.agg(F.sum(F.octet_length(ids))).first()[0] or 0
+        return -(-size * pivots.shape[-1] // PART_BYTES)
+
+    # Each part of the index meets each part of the queries in one task.
+    n, m = max(parts(index, "ids"), SHARDS), max(parts(asked, "q_ids"), 1)
+
+    def dealt(blocks: DataFrame, ids: str, own: str, count: int, other: str, others: int) -> DataFrame:
+        return blocks.withColumn(own, F.pmod(F.xxhash64(ids), F.lit(count)).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).groupBy("part", "q_part")
+
+    far = dealt(index, "ids", "part", n, "q_part", m).cogroup(
+        dealt(asked, "q_ids", "q_part", m, "part", n)).applyInArrow(_expand(pivots, k), schema)
     return _best(near.select("query_id", "vec_id", "score").union(far), k).select(
         "query_id", "rank", "vec_id", "score")
 
@@ -164,20 +227,3 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [pa.array([p for p, i in zip(packs, ids) for _ in i], pa.binary()),
              pa.array(np.concatenate([np.zeros(0, np.int64), *ids]))], ["q_ids", "query_id"])
-
-
-def _pairs_of_floors(search: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Give `search` the floors as (query, floor) pairs."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def changed() -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                pairs = [[(f["query_id"], f["floor"]) for f in row or []]
-                         for row in batch.column("floors").to_pylist()]
-                kind = pa.map_(pa.int64(), pa.int64())
-                names = [n for n in batch.schema.names if n != "floors"]
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(n) for n in names), pa.array(pairs, kind)], [*names, "floors"])
-
-        yield from search(changed())
-
-    return run

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from strata.llm import vector_search
 from strata.llm.decontamination import benchmark_overlaps
 from strata.llm.hashing import utf8
 from strata.llm.line_dedup import dedup_lines
@@ -212,6 +213,39 @@ def test_vector_search_matches_all_products(spark):
     assert got == sorted(want)
 
 
+def test_vector_search_stops_at_the_bound(spark, monkeypatch):
+    """Clusters far apart: results stay exact, and annuli that can't reach the k-th score aren't scored."""
+    rng = np.random.default_rng(8)
+    centres = np.eye(6) * 40
+    x = np.floor((centres[np.arange(1800) % 6] + rng.normal(size=(1800, 6))) * 64).astype(np.int64)
+    x[100:160] = x[100]  # ties
+    pivots = (centres * 64).astype(np.int64)
+    keyed = [pa.RecordBatch.from_arrays([pa.array(np.arange(1800)), pa.array(x.tolist())], ["vec_id", "vector"])]
+    rows = pa.Table.from_batches(vector_search._keyed(pivots)(iter(keyed))).sort_by(
+        [("pivot", "ascending"), ("distance", "ascending"), ("vec_id", "ascending")]).combine_chunks()
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 50)
+    annuli = pa.Table.from_batches(vector_search._blocks(iter(rows.to_batches())))
+    asked = pa.table({"q_pivot": [99], "q_ids": [np.arange(0, 1800, 6).tobytes()], "q_vectors": [x[::6].tobytes()],
+                      "floors": pa.array([None], pa.list_(pa.struct([("query_id", pa.int64()), ("floor", pa.int64())])))})
+    scored, products = [], vector_search._products
+    monkeypatch.setattr(vector_search, "_products", lambda a, b: scored.append(len(a) * len(b)) or products(a, b))
+    got = vector_search._expand(pivots, 7)(annuli, asked).to_pylist()
+    want = {(q, j, int(x[q] @ x[j])) for q in range(0, 1800, 6)
+            for j in sorted((j for j in range(1800) if j != q), key=lambda j: (-int(x[q] @ x[j]), j))[:7]}
+    assert {(r["query_id"], r["vec_id"], r["score"]) for r in got} == want
+    assert sum(scored) < 300 * 1800 / 4
+
+
+def test_vector_search_odd_tables(spark):
+    schema = "vec_id long, vector array<long>"
+    empty = spark.createDataFrame([], schema)
+    two = spark.createDataFrame([(1, [1, 2]), (2, [3, 4])], schema)
+    assert top_k(empty, empty).collect() == top_k(two, empty).collect() == []
+    assert sorted(map(tuple, top_k(two, two).collect())) == [(1, 1, 2, 11), (2, 1, 1, 11)]
+    with pytest.raises(Exception, match="vectors differ in length|inhomogeneous"):
+        top_k(two.union(spark.createDataFrame([(3, [1])], schema)), two).collect()
+
+
 def test_toxicity_on_unseen_texts(spark):
     def text(toxic):
         body = words(60).split()
