@@ -131,7 +131,7 @@ def _training_tokens(texts: pa.Array) -> Tokens:
 def train(texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0) -> ToxicityModel:
     """Fit the model on labelled texts; each clean text stands for `clean_weight` of them.
 
-    Without labelled texts, every score is 0.5.
+    Unless both labels occur, nothing tells toxic texts apart, and every score is next to 0.
     """
     toxic = np.asarray(toxic, dtype=np.int64)
     tokens = _training_tokens(texts)
@@ -139,7 +139,8 @@ def train(texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0) -> Toxi
     chain = fit(tokens.features[sample], kinds, token_labels(tokens, toxic), tokens.lengths, SLOTS)
     marginals = chain.marginals(chain.emissions(tokens.features), Layout(tokens.lengths))
     weight = np.where(toxic == 1, 1.0, clean_weight)
-    layer = _logistic(_per_text(marginals, tokens.first), toxic, weight) if len(toxic) else np.zeros(4)
+    both = 0 < toxic.sum() < len(toxic)
+    layer = _logistic(_per_text(marginals, tokens.first), toxic, weight) if both else np.array([0, 0, 0, -30.0])
     return ToxicityModel(chain, layer)
 
 

@@ -17,7 +17,7 @@ from strata.llm.hashing import utf8
 from strata.llm.line_dedup import dedup_lines
 from strata.llm.main_text import blocks, extract_main_text
 from strata.llm.near_dedup import BANDS, LEAST_EQUAL_SLOTS, ROWS, SLOTS, near_duplicates
-from strata.llm.personal_data import find_personal_data, span_list
+from strata.llm.personal_data import BASE_KINDS, find_personal_data, span_list
 from strata.llm.repeated_text import LENGTH, front_code, front_decode, merge_runs, remove_repeats
 from strata.llm.segmentation import Pieces, segment
 from strata.llm.token_files import END_ID, WordEncoder, token_index, write_token_files
@@ -110,6 +110,38 @@ def test_personal_data_spans(spark):
     assert [s["start"] for s in got[4]["spans"]] == list(range(0, 7 * 1500, 7))
 
 
+def plain_spans(text):
+    """Base kinds found one by one with Python's patterns and checks."""
+    def digits(match):
+        return [int(c) for c in match if c.isdigit()]
+
+    def luhn(match):
+        d = digits(match)
+        doubled = [x if i % 2 == 0 else sum(divmod(2 * x, 10)) for i, x in enumerate(reversed(d))]
+        return 12 <= len(d) <= 19 and sum(doubled) % 10 == 0
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", luhn),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)}
+    return {(kind, m.start(), m.end()) for kind, (pattern, valid) in kinds.items()
+            for m in re.finditer(pattern, text) if valid(m.group())}
+
+
+def test_personal_data_equals_plain_search(spark):
+    rng = random.Random(12)
+    # Random characters and made-up numbers, so that most spans touch or are cut off.
+    tokens = ["4111 1111 1111 1111", "4111-1111-1111-1111", "+49 (30) 1234-567", "10.0.0.255", "1.2.3.4.5", "x.y@z.example",
+              "256.1.1.1", "@", ".", "-", " ", "+", "0", "00", "7", "é", "\u00a0", "(", ")", "a", "%", "\n", "١"]
+    texts = ["".join(rng.choices(tokens, k=rng.randrange(1, 14))) for _ in range(1500)]
+    texts += ["".join(rng.choices("0123456789 .-+@a", k=80)) for _ in range(1500)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in find_personal_data(df).collect():
+        got = {(s["kind"], s["start"], s["end"]) for s in row["spans"] if s["kind"] in BASE_KINDS}
+        assert got == plain_spans(row["text"]), row["text"]
+
+
 def test_repeats_match_all_strings(docs):
     texts = {r["doc_id"]: (r["text"] or "").encode() for r in docs.collect()}
     seen = {}
@@ -145,6 +177,33 @@ def test_benchmark_overlaps(spark, docs):
     assert benchmark_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_overlaps_equal_plain_comparison(spark):
+    """Items of all sizes, held whole, in part, in pieces, repeated or not at all."""
+    rng = random.Random(21)
+
+    def shingles(text):
+        w = text.lower().split()
+        return {tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))} if w else set()
+
+    items = {i: words(rng.choice([1, 3, 4, 5, 6, 8, 13, 30, 90, 200]), i) for i in range(60)}
+    held = []
+    for i in range(600):
+        item = items[rng.randrange(60)].split()
+        start, end = sorted((rng.randrange(len(item) // 3 + 1), len(item) - rng.randrange(len(item) // 3 + 1)))
+        part = item[start:end]
+        if rng.random() < 0.3 and len(part) > 12:
+            part[len(part) // 2] = "changed"
+        around = rng.choice([0, 0, 2, 300])
+        held.append((i, " ".join([words(around, 1000 + i), *part, words(around, 2000 + i)]).strip().upper()))
+    want = set()
+    for doc_id, text in held:
+        have = shingles(text)
+        want |= {(doc_id, i) for i, item in items.items() if 100 * len(have & shingles(item)) >= 75 * len(shingles(item))}
+    got = benchmark_overlaps(spark.createDataFrame(held, "doc_id long, text string"),
+                             spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == want and len(want) > 100
+
+
 def test_token_files_hold_all_ids_in_order(docs, scratch):
     from tokenizers import Tokenizer
 
