@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import write_once
+
 
 def enrich(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
            columns: Sequence[str], how: str = "left") -> DataFrame:
@@ -55,8 +57,12 @@ def orphans(df: DataFrame, ref: DataFrame, key: str, ref_key: str,
     membership test itself is an ordinary anti join (broadcast or sort-merge as
     the sizes dictate), never a nested-loop join.  null_aware=False is a plain
     anti join that also returns rows with NULL keys.
+
+    The keys of ref are written once, so ref is worked out once.  It also lets adaptive
+    execution split a key with very many rows of df over tasks, which it does only if both sides
+    of the join are shuffled for the join alone.
     """
-    keys = ref.select(F.col(ref_key).alias("__strata_rk"))
+    keys = write_once(ref.select(F.col(ref_key).alias("__strata_rk")), "reference-keys")
     if null_aware:
         stats = keys.agg(F.count(F.lit(1)).alias("n"),
                          F.count_if(F.col("__strata_rk").isNull()).alias("nulls")).first()

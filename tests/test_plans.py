@@ -3,7 +3,7 @@ single-partition window, filters and column pruning reaching the parquet scan.""
 
 import pytest
 
-from strata.plans import silver
+from strata.plans import quality, silver
 from strata.plans.star import build_star
 from strata.sources.tables import BronzeFiles
 
@@ -65,3 +65,10 @@ def test_report_sums_sales_before_any_join(spark, data_dir):
     sales = optimized.find("sls_sales", sums)
     assert sums != -1 and sales != -1
     assert "Join" not in optimized[sums:optimized.find("Relation", sums)]
+
+
+def test_orphans_join_keys_shuffled_for_the_join_alone(bronze):
+    """Otherwise adaptive execution can't split a customer with very many lines."""
+    text = plan_text(quality.anti_join_orphans(silver.sales(bronze["crm_sales_details"]),
+                                               silver.customers(bronze["crm_cust_info"])))
+    assert "LeftAnti" in text and "Window" not in text
