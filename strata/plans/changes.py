@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,22 +31,32 @@ def order_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     order.  It differs unless both extracts hold the same lines equally often.  Amounts are sums of
     the repaired line amounts.
 
-    Equal lines are counted first, so an order with very many lines is never gathered in one task.
+    Only sums per order are shuffled, among them sums of two 64-bit hashes of every line, which tell
+    whether both extracts hold the same lines.  So a line's own columns never leave their task, and
+    an order with very many lines is never gathered in one.
     """
     columns = schemas.names(schemas.BRONZE_COLUMNS[SALES])
-
-    def counted(df: DataFrame, side: str) -> DataFrame:
-        return df.select(*columns, *[F.lit(int(side == s)).cast("bigint").alias(s) for s in ("old", "new")])
-
-    lines = counted(old, "old").union(counted(new, "new")).groupBy(*columns).agg(
-        F.sum("old").alias("old"), F.sum("new").alias("new"))
+    # xxhash64 skips NULLs, so where they stand is hashed too.
+    values = [*[F.col(c).isNull() for c in columns], *[F.col(c) for c in columns]]
+    hashes = [F.xxhash64(*values), F.xxhash64(F.lit(1), *values)]
+    # Halves of hashes, so that sums of up to two thousand million lines fit.
+    halves = [half for h in hashes for half in (F.shiftright(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
     amount = repair_amount("sls_sales", "sls_quantity", "sls_price")
-    sums = [F.sum(F.when(F.col(s) > 0, amount * F.col(s))).cast("bigint").alias(f"{s}_amount") for s in ("old", "new")]
-    orders = lines.groupBy(order_number("sls_ord_num").alias("order_number")).agg(
-        F.bool_or(F.col("old") != F.col("new")).alias("differs"),
-        F.sum("old").alias("old_lines"), F.sum("new").alias("new_lines"), *sums)
+
+    def lines(df: DataFrame, side: str) -> DataFrame:
+        sign = 1 if side == "new" else -1
+        return df.select(
+            order_number("sls_ord_num").alias("order_number"),
+            *[(half * sign).alias(f"hash_{i}") for i, half in enumerate(halves)],
+            *[F.lit(int(side == s)).cast("bigint").alias(f"{s}_lines") for s in ("old", "new")],
+            *[(amount if side == s else F.lit(None)).cast("bigint").alias(f"{s}_amount") for s in ("old", "new")])
+
+    both = lines(old, "old").union(lines(new, "new"))
+    orders = both.groupBy("order_number").agg(*[F.sum(c).alias(c) for c in both.columns[1:]])
+    differs = reduce(Column.__or__, [F.col(f"hash_{i}") != 0 for i in range(len(halves))],
+                     F.col("old_lines") != F.col("new_lines"))
     change = F.when(F.col("old_lines") == 0, "added").when(F.col("new_lines") == 0, "removed").otherwise("changed")
-    return orders.where("differs").select(
+    return orders.where(differs).select(
         "order_number", change.alias("change"), "old_lines", "new_lines", "old_amount", "new_amount")
 
 
@@ -78,19 +89,19 @@ def apply_sales_extract(wh: Warehouse, extract: DataFrame, at: datetime | None =
     if orders.isEmpty():
         return changes
 
-    fresh = with_load_time(silver.sales(_lines(extract, "sls_ord_num", orders, "left_semi")), at or loads.run_time())
+    fresh = write_once(with_load_time(silver.sales(_lines(extract, "sls_ord_num", orders, "left_semi")),
+                                      at or loads.run_time()), "changed-lines")
     kept = _lines(wh.table("silver", SALES), "sls_ord_num", orders, "left_anti")
     wh.replace("silver", SALES, kept.unionByName(fresh))
-    _replace_in_gold(wh, orders)
+    _replace_in_gold(wh, orders, fresh)
     wh.replace("bronze", SALES, extract)
     wh.replace("bronze", UNFINISHED, orders.where("false"))
     return changes
 
 
-def _replace_in_gold(wh: Warehouse, orders: DataFrame) -> None:
-    """Publish a build with the dimensions of the present one and the silver lines of `orders`."""
+def _replace_in_gold(wh: Warehouse, orders: DataFrame, fresh: DataFrame) -> None:
+    """Publish a build with the dimensions of the present one and `fresh`, the silver lines of `orders`."""
     star, build_id = loads.published_gold(wh), new_version_id()
-    fresh = _lines(wh.table("silver", SALES), "sls_ord_num", orders, "left_semi")
     kept = _lines(star["fact_sales"], "order_number", orders, "left_anti")
     relations = {**star, "fact_sales": kept.unionByName(
         gold.fact_sales(fresh, star["dim_products"], star["dim_customers"]))}

@@ -3,7 +3,7 @@ single-partition window, filters and column pruning reaching the parquet scan.""
 
 import pytest
 
-from strata.plans import quality, silver
+from strata.plans import changes, quality, silver
 from strata.plans.star import build_star
 from strata.sources.tables import BronzeFiles
 
@@ -72,3 +72,9 @@ def test_orphans_join_keys_shuffled_for_the_join_alone(bronze):
     text = plan_text(quality.anti_join_orphans(silver.sales(bronze["crm_sales_details"]),
                                                silver.customers(bronze["crm_cust_info"])))
     assert "LeftAnti" in text and "Window" not in text
+
+
+def test_changed_orders_shuffle_sums_only(bronze):
+    sales = bronze["crm_sales_details"]
+    text = plan_text(changes.order_changes(sales, sales))
+    assert text.count("Exchange") == 1
