@@ -32,7 +32,9 @@ def judged_lines(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
     typed = [invalid(i, f.dataType) for i, f in enumerate(schema.fields) if not isinstance(f.dataType, StringType)]
     wrong_type = reduce(Column.__or__, typed, F.lit(False))
-    return lines.select(F.col("value").alias("line"), F.split("value", ",", -1).alias("fields")).withColumn(
+    # Exploding one array of fields keeps the optimizer from splitting the line anew for every use of a field.
+    fields = F.explode(F.array(F.split("value", ",", -1)))
+    return lines.select(F.col("value").alias("line"), fields.alias("fields")).withColumn(
         "reason", F.when(F.size("fields") != len(schema), "fields").when(wrong_type, "type"))
 
 

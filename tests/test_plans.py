@@ -3,7 +3,9 @@ single-partition window, filters and column pruning reaching the parquet scan.""
 
 import pytest
 
+from strata import schemas
 from strata.plans import changes, quality, silver
+from strata.plans.quarantine import judged_lines
 from strata.plans.star import build_star
 from strata.sources.tables import BronzeFiles
 
@@ -78,3 +80,9 @@ def test_changed_orders_shuffle_sums_only(bronze):
     sales = bronze["crm_sales_details"]
     text = plan_text(changes.order_changes(sales, sales))
     assert text.count("Exchange") == 1
+
+
+def test_a_judged_line_is_split_once(spark, tmp_path):
+    (tmp_path / "lines.csv").write_text("a,b\n")
+    lines = judged_lines(spark, str(tmp_path), schemas.bronze_schema("crm_sales_details")).where("reason IS NULL")
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
