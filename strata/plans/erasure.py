@@ -54,7 +54,7 @@ def erase_inactive_customers(wh: Warehouse, cutoff: dt.date, as_of: dt.date | No
         result = wh.replace("bronze", table, without_erased(raw[table], table, erased))
         left = wh.table("bronze", table).where("sls_cust_id IS NOT NULL").count() if table == "crm_sales_details" else result.rows
         report.append((table, before[1] - left, result.rows))
-    loads.load_silver(wh, as_of=as_of)
+    loads.load_silver(wh, as_of=as_of, bronze_is_erased=True)
     build_id, _ = loads.load_gold(wh)
     loads.drop_other_builds(wh, build_id)
     left_over = wh.remove_old_versions()

@@ -146,20 +146,21 @@ SILVER_TRANSFORMS: dict[str, Callable[..., DataFrame]] = {
 def load_silver(wh: Warehouse, bronze: Mapping[str, DataFrame] | None = None,
                 as_of: date | None = None, at: datetime | None = None,
                 on_error: str = "raise", parallelism: int = 1,
-                tables: Sequence[str] = schemas.TABLES) -> list[WriteResult]:
+                tables: Sequence[str] = schemas.TABLES, bronze_is_erased: bool = False) -> list[WriteResult]:
     """Replace the silver `tables` (by default all six) from bronze, stamping one load time `at`.
 
     `bronze` defaults to the warehouse's bronze tables.  With on_error='raise' the
     first failure stops the load (after being recorded) and raises; with
     'continue' the other tables still load.  A failed table keeps its previous
     contents.  Up to `parallelism` tables load at a time; in parallel, 'raise'
-    raises once the tables already started have finished.
+    raises once the tables already started have finished.  `bronze_is_erased` says that the
+    erasure list has just been applied to bronze, which need not be done again.
     """
     if on_error not in ("raise", "continue"):
         raise ValueError(f"on_error must be 'raise' or 'continue', not {on_error!r}")
     at = at or run_time()
     as_of = as_of or wh.spark.sql("SELECT current_date()").first()[0]
-    erased = erasure_list(wh)
+    erased = None if bronze_is_erased else erasure_list(wh)
     writes = []
     for table in tables:
         def write(table=table, transform=SILVER_TRANSFORMS[table]):

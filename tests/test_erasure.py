@@ -72,3 +72,15 @@ def test_no_stored_file_keeps_erased_customers(spark, wh, data_dir):
         for folder in glob.glob(f"{wh.root}/{pattern}"):
             assert not gone & {r[0] for r in spark.read.parquet(folder).select(column).collect()}
     assert loads.gold_build_history(wh).count() == 1
+
+
+def test_erased_bronze_is_not_searched_again_for_silver(wh, monkeypatch):
+    fill(wh, crm_cust_info=[customer(1, "CS1", OLD), customer(2, "CS2", NEW)], crm_sales_details=[line(1, 20200101)])
+
+    def again(*_):
+        raise AssertionError("the erasure list was applied twice")
+
+    monkeypatch.setattr(loads, "without_erased", again)
+    erase_inactive_customers(wh, CUTOFF)
+    assert {r[0] for r in wh.table("silver", "crm_cust_info").select("cst_id").collect()} == {2}
+    assert wh.table("silver", "crm_sales_details").where("sls_cust_id IS NULL").count() == 1
