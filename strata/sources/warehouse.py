@@ -55,7 +55,7 @@ def write_counted(df: DataFrame, path: str) -> int:
     """
     observation = Observation(f"rows_{uuid.uuid4().hex}")
     (df.observe(observation, F.count(F.lit(1)).alias("rows"))
-     .write.mode("errorifexists").parquet(path))
+     .write.mode("errorifexists").parquet(path, compression="zstd"))
     return int(observation.get["rows"])
 
 
