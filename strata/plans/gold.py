@@ -104,7 +104,9 @@ def fact_columns(sales: DataFrame) -> DataFrame:
 
 
 def with_natural_keys(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """The fact's lines with the product number and customer id that their keys name."""
-    df = (fact.join(products.select("product_key", "product_number"), "product_key", "left")
-          .join(customers.select("customer_key", "customer_id"), "customer_key", "left"))
+    """The fact's lines with the product number and customer id that their keys name.
+
+    Customers come first, so that lines are shuffled to them without the text of the product number."""
+    df = (fact.join(customers.select("customer_key", "customer_id"), "customer_key", "left")
+          .join(products.select("product_key", "product_number"), "product_key", "left"))
     return df.select("order_number", "product_number", "customer_id", "order_date", "sales_amount", "quantity", "price")

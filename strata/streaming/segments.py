@@ -34,7 +34,7 @@ def append(stream: DataFrame, target_dir: str, checkpoint: str, available_now: b
     the query keeps running with `processing_time` triggers.
     """
     writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", target_dir))
+              .option("checkpointLocation", checkpoint).option("path", target_dir).option("compression", "zstd"))
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:

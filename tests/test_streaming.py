@@ -88,6 +88,7 @@ def test_streamed_tables_reach_published_gold(spark, scratch, data_dir):
         return g["fact_sales"].count(), g["fact_sales"].where("customer_key IS NULL").count()
 
     lines, unlinked = run()
+    assert glob.glob(f"{wh.root}/streamed/sales/*.zstd.parquet")
     bronze["crm_cust_info"].where("cst_id % 2 = 1").write.parquet(f"{source}/customers/b")
     later_lines, later_unlinked = run()  # customers who arrive after their sales are linked now
     assert later_unlinked < unlinked and later_lines >= lines
