@@ -81,23 +81,18 @@ def unlinked_facts(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]],
     `dims` maps a name to (dimension, key column); the fact carries the same key
     column.  A NULL key never links.  With several required dimensions a row is
     returned once if it fails any of them.
+
+    Only the distinct keys of the fact are compared with a dimension, which runs a job when
+    called.  Keys that it lacks are few unless the star is broken, so whole fact rows need no
+    shuffle to find theirs.
     """
-    require = list(require)
-    if len(require) == 1:
-        dim, key = dims[require[0]]
-        keys = dim.select(F.col(key).alias("__strata_rk"))
-        return fact.join(keys, fact[key] == keys["__strata_rk"], "left_anti")
-    out = fact
-    flags = []
+    out, missing = fact, F.lit(False)
     for name in require:
         dim, key = dims[name]
-        flag = f"__strata_has_{name}"
-        keys = dim.select(F.col(key).alias(f"__strata_rk_{name}")).distinct() \
-            .withColumn(flag, F.lit(True))
-        out = out.join(keys, out[key] == keys[f"__strata_rk_{name}"], "left") \
-            .drop(f"__strata_rk_{name}")
-        flags.append(F.col(flag).isNull())
-    missing = flags[0]
-    for f in flags[1:]:
-        missing = missing | f
+        found, flag = f"__strata_rk_{name}", f"__strata_no_{name}"
+        used = fact.where(F.col(key).isNotNull()).select(F.col(key).alias(found)).distinct()
+        keys = dim.select(F.col(key).alias("__strata_rk"))
+        unknown = write_once(used.join(keys, used[found] == keys["__strata_rk"], "left_anti"), "unknown-keys")
+        out = out.join(unknown.withColumn(flag, F.lit(True)), out[key] == unknown[found], "left")
+        missing = missing | F.col(key).isNull() | F.col(flag).isNotNull()
     return out.where(missing).select(*fact.columns)

@@ -42,3 +42,15 @@ def test_unlinked_facts(spark):
     assert len(only_c) == 3
     both = unlinked_facts(fact, dims, ["customer", "product"]).collect()
     assert len(both) == 4
+
+
+def test_unlinked_facts_are_found_without_a_shuffle_of_the_fact(spark):
+    fact = spark.range(1000).selectExpr("if(id % 10 > 0, id, NULL) AS customer_key", "id AS line")
+    known = spark.range(2, 100_000).withColumnRenamed("id", "customer_key")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")  # less than the known keys take
+    try:
+        found = unlinked_facts(fact, {"customer": (known, "customer_key")}, ["customer"])
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["line"] for r in found.collect()) == [0, 1, *range(10, 1000, 10)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
