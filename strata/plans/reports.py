@@ -50,18 +50,27 @@ def monthly_revenue_by_category(fact: DataFrame, products: DataFrame) -> DataFra
     )
 
 
-def top_customers_by_revenue(fact: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
+def customer_sums(fact: DataFrame) -> DataFrame:
+    """First and last order date, distinct orders, lines and revenue per customer key."""
+    return (fact.where(F.col("customer_key").isNotNull())
+            .groupBy("customer_key")
+            .agg(F.min("order_date").alias("first_order"),
+                 F.max("order_date").alias("last_order"),
+                 F.count_distinct("order_number").alias("orders"),
+                 F.count(F.lit(1)).alias("lines"),
+                 F.sum("sales_amount").alias("revenue")))
+
+
+def top_customers_by_revenue(fact: DataFrame, customers: DataFrame, k: int = 10,
+                             sums: DataFrame | None = None) -> DataFrame:
     """The k customers with the highest revenue (ties by customer_key), ranked 1..k.
 
-    Revenue is summed per customer key first; the top k are taken per partition and
-    merged (a bounded top-k, not a global sort), and only those k rows meet the
-    dimension.
+    Revenue is summed per customer key first (or read from `sums`, the `customer_sums` of the
+    fact); the top k are taken per partition and merged (a bounded top-k, not a global sort), and
+    only those k rows meet the dimension.
     """
-    per_customer = (fact.where(F.col("customer_key").isNotNull())
-                    .groupBy("customer_key")
-                    .agg(F.sum("sales_amount").alias("revenue"),
-                         F.count_distinct("order_number").alias("orders"))
-                    .where(F.col("revenue").isNotNull()))
+    per_customer = ((customer_sums(fact) if sums is None else sums)
+                    .select("customer_key", "revenue", "orders").where(F.col("revenue").isNotNull()))
     top = per_customer.orderBy(F.col("revenue").desc(), F.col("customer_key").asc()).limit(k)
     ranked = top.withColumn(
         "rank",
@@ -86,16 +95,11 @@ def unlinked_sales_value(fact: DataFrame) -> DataFrame:
     )
 
 
-def customer_sales_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_sales_summary(fact: DataFrame, customers: DataFrame,
+                           sums: DataFrame | None = None) -> DataFrame:
     """Per customer dimension row (also those without sales): first and last order
-    date, distinct orders, lines and revenue."""
-    per_customer = (fact.where(F.col("customer_key").isNotNull())
-                    .groupBy("customer_key")
-                    .agg(F.min("order_date").alias("first_order"),
-                         F.max("order_date").alias("last_order"),
-                         F.count_distinct("order_number").alias("orders"),
-                         F.count(F.lit(1)).alias("lines"),
-                         F.sum("sales_amount").alias("revenue")))
+    date, distinct orders, lines and revenue.  `sums`: the `customer_sums` of the fact, if known."""
+    per_customer = customer_sums(fact) if sums is None else sums
     cust = customers.select("customer_key", "customer_id", "country")
     return (cust.join(per_customer, "customer_key", "left")
             .select("customer_key", "customer_id", "country", "first_order", "last_order",

@@ -237,3 +237,25 @@ def test_bad_lines_are_set_aside(wh, scratch):
     assert bad == Counter({("crm_sales_details", "SO2", "type"): 1, ("crm_sales_details", "SO3", "fields"): 1,
                            ("crm_sales_details", "SO4", "fields"): 1, ("crm_sales_details", "SO5", "type"): 1,
                            ("erp_cust_az12", "CS1", "type"): 1, ("erp_cust_az12", "CS2", "type"): 1})
+
+
+def test_customer_reports_share_their_sums(spark, wh, data_dir, monkeypatch):
+    from strata.plans import reports, stored_reports
+    from strata.sources.tables import BronzeFiles
+
+    loads.load_silver(wh, BronzeFiles(spark, f"{data_dir}/sf0.001").all(), AS_OF, AT)
+    loads.load_gold(wh)
+    sums, calls = reports.customer_sums, []
+    monkeypatch.setattr(reports, "customer_sums", lambda fact: calls.append(fact) or sums(fact))
+    assert {r.status for r in stored_reports.store_reports(wh)} == {"ok"}
+    assert len(calls) == 1
+    gold = loads.published_gold(wh)
+    want = reports.customer_sales_summary(gold["fact_sales"], gold["dim_customers"])
+    assert table_rows(wh, "gold", "customer_sales_summary") == Counter(tuple(r) for r in want.collect())
+
+    def broken(fact):
+        raise ValueError("broken")
+
+    monkeypatch.setattr(reports, "customer_sums", broken)
+    failed = {r.table for r in stored_reports.store_reports(wh) if r.status == "failed"}
+    assert failed == {"top_customers_by_revenue", "customer_sales_summary"}
