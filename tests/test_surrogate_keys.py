@@ -40,6 +40,11 @@ def test_keys_do_not_depend_on_input_partitioning(spark):
     assert actual_keys(a, partitions=3) == actual_keys(b, partitions=11)
 
 
+def test_numbered_copy_is_stored_with_strong_compression(spark):
+    numbered = with_surrogate_key(spark.createDataFrame([(1, "a", None)], SCHEMA), ["a"], "k")
+    assert all(f.endswith(".zstd.parquet") for f in numbered.inputFiles())
+
+
 def test_empty_input(spark):
     df = spark.createDataFrame([], SCHEMA)
     assert with_surrogate_key(df, ["a"], "k").collect() == []
