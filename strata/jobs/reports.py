@@ -27,8 +27,8 @@ def monthly_revenue_by_category(spark: SparkSession, folder: str, as_of=None) ->
 
 
 def top_customers_by_revenue(spark: SparkSession, folder: str, as_of=None, k: int = 10) -> DataFrame:
-    s = build_customer_star(BronzeFiles(spark, folder).all(), as_of)
-    return reports.top_customers_by_revenue(s.fact_sales, s.dim_customers, k)
+    s, sums = build_customer_star(BronzeFiles(spark, folder).all(), as_of)
+    return reports.top_customers_by_revenue(s.fact_sales, s.dim_customers, k, sums)
 
 
 def unlinked_sales_value(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -36,8 +36,8 @@ def unlinked_sales_value(spark: SparkSession, folder: str, as_of=None) -> DataFr
 
 
 def customer_sales_summary(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    s = build_customer_star(BronzeFiles(spark, folder).all(), as_of)
-    return reports.customer_sales_summary(s.fact_sales, s.dim_customers)
+    s, sums = build_customer_star(BronzeFiles(spark, folder).all(), as_of)
+    return reports.customer_sales_summary(s.fact_sales, s.dim_customers, sums)
 
 
 def approx_customers_by_country(spark: SparkSession, folder: str, as_of=None) -> DataFrame:

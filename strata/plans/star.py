@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup_key
 from strata.plans import gold, silver
+from strata.plans.reports import customer_sums
 from strata.session import write_once
 
 
@@ -73,15 +74,23 @@ def build_report_star(bronze: dict[str, DataFrame], as_of=None,
     return Star(s, customers, products, gold.fact_columns(lines))
 
 
-def build_customer_star(bronze: dict[str, DataFrame], as_of=None) -> Star:
-    """The star for reports that return customer keys: only customers are numbered."""
+def build_customer_star(bronze: dict[str, DataFrame], as_of=None) -> tuple[Star, DataFrame]:
+    """The star for reports that return customer keys, and its sums per customer key.
+
+    Only customers are numbered.  The fact keeps the customer id as its `customer_key`: lines are
+    summed by it first, and only the sums are joined to the dimension, whose rows with one id all
+    have the same lines.
+    """
     star = build_report_star(bronze, as_of)
     s = star.silver
     star.dim_customers = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
     # The fact only needs to know how often a product number occurs.
     numbers = write_once(star.dim_products.select("product_number", "product_key"), "product-numbers")
-    star.fact_sales = gold.fact_sales(s["crm_sales_details"], numbers, star.dim_customers)
-    return star
+    lines = lookup_key(s["crm_sales_details"], numbers, "sls_prd_key", "product_number", "product_key")
+    star.fact_sales = gold.fact_columns(lines.withColumn("customer_key", F.col("sls_cust_id")))
+    sums = customer_sums(star.fact_sales).withColumnRenamed("customer_key", "customer_id")
+    keys = star.dim_customers.select("customer_key", "customer_id")
+    return star, keys.join(sums, "customer_id").drop("customer_id")
 
 
 def stored_star(wh) -> Star:

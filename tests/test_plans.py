@@ -2,11 +2,12 @@
 single-partition window, filters and column pruning reaching the parquet scan."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.plans import changes, quality, silver
 from strata.plans.quarantine import judged_lines
-from strata.plans.star import build_star
+from strata.plans.star import build_customer_star, build_star
 from strata.sources.tables import BronzeFiles
 
 
@@ -50,7 +51,6 @@ def test_star_has_no_single_partition_exchange(bronze):
 
 
 def test_filters_and_pruning_reach_the_scan(spark, data_dir):
-    from pyspark.sql import functions as F
     df = BronzeFiles(spark, f"{data_dir}/sf0.001").table("crm_sales_details")
     q = df.where(F.col("sls_cust_id") == 1).select("sls_ord_num")
     text = plan_text(q)
@@ -86,3 +86,13 @@ def test_a_judged_line_is_split_once(spark, tmp_path):
     (tmp_path / "lines.csv").write_text("a,b\n")
     lines = judged_lines(spark, str(tmp_path), schemas.bronze_schema("crm_sales_details")).where("reason IS NULL")
     assert lines._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_customer_sums_come_before_the_customer_dimension(bronze):
+    """Lines that meet the dimension one by one take a task much memory."""
+    star, sums = build_customer_star(bronze)
+    assert not any("surrogate-keys" in f for f in star.fact_sales.inputFiles())
+    assert sums.columns[0] == "customer_key"
+    rows = sums.join(star.dim_customers, "customer_key").where("customer_id IS NOT NULL")
+    lines = star.fact_sales.join(star.dim_customers.select("customer_id"), star.fact_sales["customer_key"] == F.col("customer_id"))
+    assert rows.agg(F.sum("lines")).first()[0] == lines.count() > 0
