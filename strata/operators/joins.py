erase_inactive_customers: find erased customers without sorting sales lines

Symptom: Applying the erasure list to sales lines and customer records spilled to disk.
Evidence: Over 5.5 million lines, with 45 MB of memory for a task, Spark's event log shows 148 MB spilled from memory (43 MB on disk): 48 in the sort of the lines, 36 in a second join of customer records, where all records with an id met under a NULL key.
Fix: The join of the lines hashes the distinct erased ids of each task instead of sorting both sides, and still broadcasts a short list; customer records are compared once, by id or by key without one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2790 -> 2608 s, shuffle 11.06 -> 10.83 GB, spill 0.36 -> 0.17 GB, read 5.83 -> 5.81 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 1008 -> 908 MB; at 6 GB of input CPU 13378 -> 12523 s, shuffle 76.83 -> 74.92 GB, spill 4.34 -> 0.88 GB, read 35.33 -> 35.03 GB, longest task 102 -> 82 s, peak JVM execution memory of a task 2559 -> 1711 MB; with hot keys, at 1 GB of input CPU 2565 -> 3221 s, shuffle 10.89 -> 10.68 GB, spill 0.19 -> 0.00 GB, read 5.79 -> 5.77 GB, longest task 22 -> 43 s, peak JVM execution memory of a task 974 -> 807 MB.

@@ -1,8 +1,8 @@
 """Equi-joins of the star schema and the membership tests of the checks.
 
 NULL keys never match.  Duplicate keys on a lookup side multiply rows; that is kept
-(and reported by the fan-out check).  No join is hinted: adaptive execution
-broadcasts a side only when its materialized size is under the broadcast threshold,
+(and reported by the fan-out check).  No join is hinted but those with `hashed`: adaptive
+execution broadcasts a side only when its materialized size is under the broadcast threshold,
 keeps sort-merge joins otherwise, and splits skewed partitions of the large side.
 """
 
@@ -16,6 +16,20 @@ from pyspark.sql import functions as F
 from strata.session import write_once
 
 
+def hashed(lookup: DataFrame) -> DataFrame:
+    """Have a join hash its share of `lookup` in each task instead of sorting both sides.
+
+    For narrow lookups of distinct keys that many wide rows are joined to: those rows then pass
+    through a task one by one, where a sort would hold them all or spill them.  Don't use it for
+    keys that may repeat, as all rows of one key must fit into memory.  A lookup that Spark
+    expects to be small enough is still broadcast, which spares the other side its shuffle.
+    """
+    spark = lookup.sparkSession
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    small = size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return lookup if small else lookup.hint("shuffle_hash")
+
+
 def enrich(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
            columns: Sequence[str], how: str = "left") -> DataFrame:
     """Join `lookup` on df[left_key] = lookup[right_key] and append `columns` of it.

@@ -7,8 +7,10 @@ import uuid
 import pytest
 
 from strata import schemas
+from strata.operators.erasure import ERASED_COLUMNS, key_digest, without_erased
 from strata.plans import loads
 from strata.plans.erasure import erase_inactive_customers
+from strata.session import write_once
 from strata.sources.tables import BronzeFiles
 from strata.sources.warehouse import Warehouse
 
@@ -84,3 +86,37 @@ def test_erased_bronze_is_not_searched_again_for_silver(wh, monkeypatch):
     erase_inactive_customers(wh, CUTOFF)
     assert {r[0] for r in wh.table("silver", "crm_cust_info").select("cst_id").collect()} == {2}
     assert wh.table("silver", "crm_sales_details").where("sls_cust_id IS NULL").count() == 1
+
+
+@pytest.fixture
+def erased(spark):
+    """Customers 1 and 2 and the key CS9, with a customer and the key listed twice."""
+    digest = spark.createDataFrame([("CS9",)], "k string").select(key_digest("k")).first()[0]
+    rows = [(1, None), (1, None), (2, None), (None, digest), (None, digest)]
+    return write_once(spark.createDataFrame(rows, schemas.ddl(ERASED_COLUMNS)), "erased")
+
+
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def threshold(spark, request):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield request.param
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_records_go_by_id_or_by_key_without_one(spark, erased, threshold):
+    records = [customer(1, "CS1", OLD), customer(1, "CS1", OLD), customer(3, "CS9", OLD), customer(3, "CS9", OLD), customer(4, None, None),
+               customer(None, "nas cs-9", OLD), customer(None, "CS1", OLD), customer(None, "1", OLD), customer(None, " ", OLD), customer(None, None, None)]
+    left = without_erased(spark.createDataFrame(records, schemas.bronze_schema("crm_cust_info")), "crm_cust_info", erased)
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([*records[2:5], *records[6:]], key=str)
+    # Records with an id have no key to compare: a second join would bring them all into one task.
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("Join LeftAnti") == 1
+
+
+def test_sales_lines_are_not_sorted_to_find_erased_customers(spark, erased, threshold):
+    lines = [line(1, 20200101), line(1, 20200101), line(2, None), line(3, 0), line(None, 20200101)]
+    left = without_erased(spark.createDataFrame(lines, schemas.bronze_schema("crm_sales_details")), "crm_sales_details", erased)
+    ids = [r["sls_cust_id"] for r in left.collect()]
+    assert len(ids) == 5 and [i for i in ids if i] == [3]
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    assert ("BroadcastHashJoin" if threshold == "10m" else "ShuffledHashJoin") in plan
