@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import prefer
-from strata.operators.joins import enrich, lookup_key
+from strata.operators.joins import enrich, hashed, lookup_key
 from strata.operators.keys import with_surrogate_key
 from strata.operators.rows import current_rows
 
@@ -106,7 +106,8 @@ def fact_columns(sales: DataFrame) -> DataFrame:
 def with_natural_keys(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """The fact's lines with the product number and customer id that their keys name.
 
-    Customers come first, so that lines are shuffled to them without the text of the product number."""
-    df = (fact.join(customers.select("customer_key", "customer_id"), "customer_key", "left")
-          .join(products.select("product_key", "product_number"), "product_key", "left"))
+    Customers come first, so that lines are shuffled to them without the text of the product number.
+    Each surrogate key stands in one row of its dimension, so the dimensions can be hashed."""
+    df = (fact.join(hashed(customers.select("customer_key", "customer_id")), "customer_key", "left")
+          .join(hashed(products.select("product_key", "product_number")), "product_key", "left"))
     return df.select("order_number", "product_number", "customer_id", "order_date", "sales_amount", "quantity", "price")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.plans import changes, quality, silver
+from strata.plans import changes, gold, quality, silver
 from strata.plans.quarantine import judged_lines
 from strata.plans.star import build_customer_star, build_star
 from strata.sources.tables import BronzeFiles
@@ -96,3 +96,20 @@ def test_customer_sums_come_before_the_customer_dimension(bronze):
     rows = sums.join(star.dim_customers, "customer_key").where("customer_id IS NOT NULL")
     lines = star.fact_sales.join(star.dim_customers.select("customer_id"), star.fact_sales["customer_key"] == F.col("customer_id"))
     assert rows.agg(F.sum("lines")).first()[0] == lines.count() > 0
+
+
+def test_lines_are_not_sorted_to_resolve_their_keys(spark):
+    fact = spark.createDataFrame(
+        [("A", 1, 1, 5), ("A", 1, 1, 5), ("B", None, 2, 6), (None, 2, None, 7), ("C", 9, 9, None)],
+        "order_number string, product_key bigint, customer_key bigint, quantity bigint").selectExpr(
+            "*", "DATE'2024-01-01' AS order_date", "1L AS sales_amount", "1L AS price")
+    products = spark.createDataFrame([(1, "P1"), (2, None)], "product_key bigint, product_number string")
+    customers = spark.createDataFrame([(1, 11), (2, None)], "customer_key bigint, customer_id bigint")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with very many customers and products
+    try:
+        df = gold.with_natural_keys(fact, products, customers)
+        assert sorted(map(str, (tuple(r)[:3] for r in df.collect()))) == sorted(map(str, [
+            ("A", "P1", 11), ("A", "P1", 11), ("B", None, None), (None, None, None), ("C", None, None)]))
+        assert "SortMergeJoin" not in plan_text(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
